@@ -20,10 +20,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -31,6 +29,25 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    """Sort key: floats rounded so near-equal values sort together."""
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    if isinstance(v, float):
+        return ("f", round(v, 3))
+    if v is None:
+        return ("0",)
+    return (type(v).__name__, v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def duckdb_rows(lake: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -47,11 +64,21 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 
 def assert_same_bag(df: DataFrame, lake: str, sql: str) -> None:
-    got = Counter(spark_rows(df))
-    want = Counter(duckdb_rows(lake, sql))
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
+    got = spark_rows(df)
+    want = duckdb_rows(lake, sql)
+    assert_rows_close(got, want)
+
+
+def assert_rows_close(got: list[tuple], want: list[tuple]) -> None:
+    """Equal as bags, floats compared with a tolerance."""
+    exact_got, exact_want = Counter(got), Counter(want)
+    missing = exact_want - exact_got
+    extra = exact_got - exact_want
+    if not missing and not extra:
+        return
+    a = sorted(extra.elements(), key=_coarse)
+    b = sorted(missing.elements(), key=_coarse)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    assert len(a) == len(b) and not bad, (
+        f"{len(b)} rows missing, e.g. {b[:3]}; {len(a)} extra, e.g. {a[:3]}"
     )
