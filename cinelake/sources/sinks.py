@@ -18,8 +18,15 @@ from cinelake.sources.catalog import repoint_table, table_exists
 
 # CSV options that keep NULL apart from the empty string and survive commas,
 # quotes and line breaks inside values.
-CSV_FIDELITY = {"nullValue": "\\N", "emptyValue": "", "escape": '"', "quote": '"'}
-CSV_READ_FIDELITY = {**CSV_FIDELITY, "multiLine": "true"}
+CSV_FIDELITY = {
+    "nullValue": "\\N",
+    "emptyValue": '""',
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+CSV_READ_FIDELITY = {**CSV_FIDELITY, "emptyValue": "", "multiLine": "true"}
 
 
 class SchemaMismatch(ValueError):
@@ -46,16 +53,21 @@ def sink_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
-def sink_json_per_key(df: DataFrame, key: str, path: str, mode: str = "errorifexists") -> None:
+def sink_json_per_key(df: DataFrame, key: str, path: str, mode: str = "errorifexists",
+                      salts: int = 8) -> None:
     """Write JSON Lines with one sub-folder per key value.
 
     ``partitionBy`` moves the partition column out of the files, so the
     folder is keyed on a copy and the key itself stays inside every record.
-    Rows are clustered by key first, so each folder is written by few tasks.
+    Rows are clustered by key and a salt, so a key holding a third of all
+    rows is written by ``salts`` tasks, and each folder gets at most
+    ``salts`` files per write.
     """
     part_col = f"_{key}_part"
-    (df.withColumn(part_col, F.col(key))
-       .repartition(part_col)
+    salted = df.withColumn(part_col, F.col(key)).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+    )
+    (salted.repartition(part_col, "_salt").drop("_salt")
        .write.mode(mode).option("ignoreNullFields", "false")
        .partitionBy(part_col).json(path))
 
