@@ -45,6 +45,17 @@ DETAILS_KEY = ["id", "original_title"]
 
 # --- DataFrame-level building blocks ----------------------------------------
 
+def copy_preference(details: DataFrame) -> list:
+    """Which stored copy of an (id, title) group wins.
+
+    A copy with an imdb_id beats one without; among the rest, the copy with
+    the greatest hash of its whole stored row wins.  The hash covers every
+    column, not just the ones a job reads, so every job keeps the same copy.
+    """
+    every = [F.col(c) for c in DETAILS_COLUMNS if c in details.columns]
+    return [F.col("imdb_id").isNotNull().alias("_has_imdb"), F.xxhash64(*every).alias("_row_hash")]
+
+
 def dedup_details(details: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per exact (id, original_title), preferring a non-NULL imdb_id.
 
@@ -55,7 +66,9 @@ def dedup_details(details: DataFrame, columns: list[str] | None = None) -> DataF
     for needed in ("id", "original_title", "imdb_id"):
         if needed not in cols:
             cols = [*cols, needed]
-    return dedup_by_key(details.select(*cols), DETAILS_KEY, prefer=[F.col("imdb_id").isNotNull()])
+    ranked = details.select(*cols, *copy_preference(details))
+    deduped = dedup_by_key(ranked, DETAILS_KEY, prefer=[F.col("_has_imdb"), F.col("_row_hash")])
+    return deduped.drop("_has_imdb", "_row_hash")
 
 
 def clean_details(details: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -119,8 +132,11 @@ def build_film_dimension(details: DataFrame, credits: DataFrame, awards: DataFra
     materialises the result.
     """
     cols = [c for c in DETAILS_COLUMNS if c not in ("genres", "production_companies")]
-    pre = details.select(*cols, studio_of(F.col("production_companies")).alias("estudio"))
-    deduped = dedup_by_key(pre, DETAILS_KEY, prefer=[F.col("imdb_id").isNotNull()])
+    pre = details.select(*cols, studio_of(F.col("production_companies")).alias("estudio"),
+                         *copy_preference(details))
+    deduped = dedup_by_key(pre, DETAILS_KEY, prefer=[F.col("_has_imdb"), F.col("_row_hash")]).drop(
+        "_has_imdb", "_row_hash"
+    )
     if observations and "deduplicated" in observations:
         deduped = deduped.observe(observations["deduplicated"], F.count(F.lit(1)).alias("n"))
     kept = deduped.where(F.col("imdb_id").isNotNull())
