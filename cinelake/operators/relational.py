@@ -149,10 +149,33 @@ def latest_per_key(
     the aggregation buffer, combined map-side, so duplicates and retries
     collapse before the shuffle.
     """
+    return latest_where(df, keys, order, None, values)
+
+
+def latest_where(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    condition: Column | None,
+    values: Sequence[str] | None = None,
+) -> DataFrame:
+    """Like ``latest_per_key`` over the rows meeting ``condition`` only.
+
+    The condition is applied inside the aggregation (rows failing it have
+    no ordering and are never picked), not as a filter below it.  When the
+    condition and the values share an expensive expression, such as a
+    parsed JSON body, it is then computed once, in the projection below the
+    aggregate, instead of once in a pushed-down filter and again in the
+    projection.  Keys with no qualifying row are dropped.
+    """
     values = [c for c in (values or df.columns) if c not in keys]
     ordering = F.struct(*[F.col(c) for c in order])
+    if condition is not None:
+        ordering = F.when(condition, ordering)
     payload = F.struct(*[F.col(c) for c in values])
     picked = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_w"))
+    if condition is not None:
+        picked = picked.where(F.col("_w").isNotNull())
     return picked.select(*keys, *[F.col("_w")[c].alias(c) for c in values])
 
 

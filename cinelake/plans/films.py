@@ -42,6 +42,10 @@ from cinelake.sources.sinks import publish_table
 
 DETAILS_KEY = ["id", "original_title"]
 
+# Cheap scalar columns that tell stored copies of a film apart.
+TIE_BREAK_COLUMNS = ["imdb_id", "original_language", "budget", "revenue", "popularity", "release_date",
+                     "runtime", "vote_average", "vote_count"]
+
 
 # --- DataFrame-level building blocks ----------------------------------------
 
@@ -49,11 +53,13 @@ def copy_preference(details: DataFrame) -> list:
     """Which stored copy of an (id, title) group wins.
 
     A copy with an imdb_id beats one without; among the rest, the copy with
-    the greatest hash of its whole stored row wins.  The hash covers every
-    column, not just the ones a job reads, so every job keeps the same copy.
+    the greatest hash of its scalar attributes wins.  The hash does not
+    depend on which columns a job reads, so every job keeps the same copy,
+    and it avoids the long text and array columns, so a job that does not
+    need them does not read them.
     """
-    every = [F.col(c) for c in DETAILS_COLUMNS if c in details.columns]
-    return [F.col("imdb_id").isNotNull().alias("_has_imdb"), F.xxhash64(*every).alias("_row_hash")]
+    scalars = [F.col(c) for c in TIE_BREAK_COLUMNS if c in details.columns]
+    return [F.col("imdb_id").isNotNull().alias("_has_imdb"), F.xxhash64(*scalars).alias("_row_hash")]
 
 
 def dedup_details(details: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import digits_to_long, fill_template
-from cinelake.operators.relational import latest_per_key
+from cinelake.operators.relational import latest_per_key, latest_where
 from cinelake.schemas import CATALOG_PAGE
 from cinelake.session import warehouse_dir
 from cinelake.sources.lake import Lake
@@ -71,13 +71,17 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
     Page 1 requested with and without a page parameter is one page, since
     the key is the table's page column.
     """
-    parsed = parse_pages(pages).where("usable").select(
+    parsed = pages.where(F.col("status") == 200).select(
+        *PAGE_KEY, *LATEST, "watch_region", "status", F.from_json(F.col("body"), CATALOG_PAGE).alias("doc")
+    ).select(
         *PAGE_KEY, *LATEST, "watch_region", "status",
+        F.coalesce(usable_page(F.col("doc")), F.lit(False)).alias("usable"),
         F.col("doc.total_pages").alias("total_pages"),
         F.col("doc.total_results").alias("total_results"),
         F.col("doc.results").alias("results"),
     )
-    return latest_per_key(parsed, PAGE_KEY, LATEST)
+    values = [*LATEST, "watch_region", "status", "total_pages", "total_results", "results"]
+    return latest_where(parsed, PAGE_KEY, LATEST, F.col("usable"), values)
 
 
 def listing_rows(chosen: DataFrame) -> DataFrame:
