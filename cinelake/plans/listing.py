@@ -97,6 +97,20 @@ def listing_rows(chosen: DataFrame) -> DataFrame:
     )
 
 
+def catalog_listing(pages: DataFrame) -> DataFrame:
+    """Pages flattened to (id, original_title, streaming), one row per entry.
+
+    Every usable page is flattened, repeats included (no dedup, no choice
+    between responses), in the stored listing's column layout: the API's
+    localised ``title`` is stored under the name ``original_title`` and the
+    provider id under ``streaming``.
+    """
+    parsed = parse_pages(pages).where("usable")
+    return parsed.select("provider_id", F.explode("doc.results").alias("e")).select(
+        F.col("e.id").alias("id"), F.col("e.title").alias("original_title"), F.col("provider_id").alias("streaming")
+    )
+
+
 def quarantine(pages: DataFrame) -> DataFrame:
     """Every unusable response once, with the reason it cannot be used."""
     flagged = parse_pages(pages).select(
