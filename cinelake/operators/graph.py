@@ -5,7 +5,8 @@ person exactly when they are two hops apart in the bipartite graph, so
 components and hop distances are computed by alternating joins between
 films and persons.  Each round is one distributed job; the driver only
 counts how many labels changed.  State is checkpointed every round, so a
-lost executor recomputes one round, not the whole history.
+lost executor recomputes one round, not the whole history.  The edge list
+is materialised once, so rounds do not re-read and re-explode the credits.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ def bipartite_components(edges: DataFrame, left: str = "film_id", right: str = "
     map-side partial aggregation; a person in a third of all films is one
     skewed join key, which adaptive execution splits.
     """
+    edges = cut_lineage(edges)
     labels = cut_lineage(edges.select(left).distinct().withColumn("label", F.col(left)))
     for _ in range(max_rounds):
         right_labels = edges.join(labels, on=left).groupBy(right).agg(F.min("label").alias("label"))
@@ -59,6 +61,7 @@ def bipartite_hops(edges: DataFrame, source, left: str = "film_id", right: str =
     vertices already reached with anti joins.
     """
     spark = edges.sparkSession
+    edges = cut_lineage(edges)
     visited = cut_lineage(spark.createDataFrame([(source, 0)], f"{right} bigint, hops int"))
     seen_left = cut_lineage(spark.createDataFrame([], f"{left} bigint"))
     frontier = visited
