@@ -194,6 +194,58 @@ def resume_plan(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
 
 
+def coverage(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """How complete each crawl is, per (crawl, provider).
+
+    ``planned_pages`` is the chosen first page's declared page count capped
+    at ``max_pages`` (NULL without a usable first page); ``usable_pages``
+    counts planned pages that have a usable response; ``expected_films`` is
+    the declared total, capped at what the planned pages can hold
+    (20 per page); ``stored_rows`` counts listing rows.  ``complete`` is
+    true when every planned page landed usable.
+    """
+    chosen = chosen_pages(pages)
+    first = chosen.where(F.col("page") == 1).select(
+        *PAIR_KEY,
+        F.least("total_pages", F.lit(max_pages).cast("bigint")).alias("planned_pages"),
+        F.col("total_results").alias("declared_films"),
+    )
+    stats = chosen.join(first, on=PAIR_KEY, how="left").groupBy(*PAIR_KEY).agg(
+        F.count_if(F.col("page") <= F.col("planned_pages")).alias("usable_pages"),
+        F.sum(F.size("results")).alias("stored_rows"),
+    )
+    pairs = pages.groupBy(*PAIR_KEY).agg(F.max("watch_region").alias("watch_region"))
+    out = pairs.join(first, on=PAIR_KEY, how="left").join(stats, on=PAIR_KEY, how="left")
+    usable = F.coalesce(F.col("usable_pages"), F.lit(0))
+    return out.select(
+        *PAIR_KEY, "watch_region", "planned_pages", usable.cast("bigint").alias("usable_pages"),
+        F.least("declared_films", F.col("planned_pages") * 20).alias("expected_films"),
+        F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint").alias("stored_rows"),
+        F.coalesce(usable == F.col("planned_pages"), F.lit(False)).alias("complete"),
+    )
+
+
+def title_drift(listing_raw: DataFrame, details: DataFrame) -> DataFrame:
+    """Listed (film, title) pairs whose title matches none of the film's stored titles.
+
+    The listing stores the catalogue's localised title; details hold the
+    original title.  A listed title that equals no stored ``original_title``
+    of the film, even after trimming and ignoring case, is reported with
+    the number of listing rows and the film's stored titles (sorted).
+    """
+    listed = typed_listing(listing_raw).where(F.col("title").isNotNull()).groupBy("film_id", "title").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    stored = details.where(F.col("original_title").isNotNull()).groupBy(F.col("id").alias("film_id")).agg(
+        F.array_sort(F.collect_set("original_title")).alias("stored_titles"),
+        F.array_sort(F.collect_set(F.lower(F.trim(F.col("original_title"))))).alias("_keys"),
+    )
+    joined = listed.join(stored, on="film_id", how="inner")
+    return joined.where(~F.array_contains("_keys", F.lower(F.trim(F.col("title"))))).select(
+        "film_id", "title", "n_rows", "stored_titles"
+    )
+
+
 def snapshot_diff(listing_raw: DataFrame, pages: DataFrame, region: str = "BR") -> DataFrame:
     """Film-provider pairs added or removed between the stored listing and a crawl.
 
@@ -271,6 +323,17 @@ def crawl_resume_plan(spark: SparkSession, lake: str) -> DataFrame:
     return resume_plan(Lake(spark, lake).catalog_pages)
 
 
+def crawl_coverage(spark: SparkSession, lake: str) -> DataFrame:
+    """Completeness of every crawl and provider, to decide whether to publish it."""
+    return coverage(Lake(spark, lake).catalog_pages)
+
+
+def listing_title_drift(spark: SparkSession, lake: str) -> DataFrame:
+    """Listed titles that match none of the film's stored original titles."""
+    src = Lake(spark, lake)
+    return title_drift(src.listing_raw, src.film_details)
+
+
 def listing_snapshot_diff(spark: SparkSession, lake: str) -> DataFrame:
     """Pairs added or removed in region BR since the stored listing."""
     src = Lake(spark, lake)
@@ -383,3 +446,32 @@ SELECT film_id, provider_id, 'added' AS change FROM (SELECT * FROM cur EXCEPT SE
 UNION ALL
 SELECT film_id, provider_id, 'removed' FROM (SELECT * FROM stored EXCEPT SELECT * FROM cur)
 """
+
+CRAWL_COVERAGE_SQL = f"""
+WITH {PAGES_CTE},
+pairs AS (SELECT crawl_id, provider_id, max(watch_region) AS watch_region FROM catalog_pages GROUP BY ALL),
+first AS (SELECT crawl_id, provider_id,
+                 least(CAST(json_extract(body, '$.total_pages') AS BIGINT), 500) AS planned_pages,
+                 CAST(json_extract(body, '$.total_results') AS BIGINT) AS declared_films
+          FROM w WHERE page = 1),
+stats AS (SELECT w.crawl_id, w.provider_id,
+                 count(*) FILTER (WHERE w.page <= f.planned_pages) AS usable_pages,
+                 sum(len(json_extract(w.body, '$.results[*]'))) AS stored_rows
+          FROM w LEFT JOIN first f USING (crawl_id, provider_id) GROUP BY ALL)
+SELECT crawl_id, provider_id, watch_region, planned_pages, coalesce(usable_pages, 0) AS usable_pages,
+       least(declared_films, planned_pages * 20) AS expected_films,
+       CAST(coalesce(stored_rows, 0) AS BIGINT) AS stored_rows,
+       coalesce(coalesce(usable_pages, 0) = planned_pages, false) AS complete
+FROM pairs LEFT JOIN first USING (crawl_id, provider_id) LEFT JOIN stats USING (crawl_id, provider_id)
+"""
+
+LISTING_TITLE_DRIFT_SQL = f"""
+WITH listed AS (SELECT film_id, title, count(*) AS n_rows FROM ({LISTING_TYPED_SQL})
+                WHERE title IS NOT NULL GROUP BY ALL),
+stored AS (SELECT id AS film_id, list_sort(list(DISTINCT original_title)) AS stored_titles,
+                  list(DISTINCT lower(trim(original_title))) AS keys
+           FROM film_details WHERE original_title IS NOT NULL GROUP BY id)
+SELECT film_id, title, n_rows, stored_titles
+FROM listed JOIN stored USING (film_id)
+WHERE NOT list_contains(keys, lower(trim(title)))
+"""

@@ -19,6 +19,8 @@ CASES = [
     ("listing_reconcile", listing.LISTING_RECONCILE_SQL),
     ("crawl_resume_plan", listing.CRAWL_RESUME_PLAN_SQL),
     ("listing_snapshot_diff", listing.LISTING_SNAPSHOT_DIFF_SQL),
+    ("crawl_coverage", listing.CRAWL_COVERAGE_SQL),
+    ("listing_title_drift", listing.LISTING_TITLE_DRIFT_SQL),
 ]
 
 
@@ -95,3 +97,11 @@ def test_typed_listing_keeps_only_real_rows(spark):
     assert sorted(spark_rows(listing.typed_listing(raw)), key=str) == sorted(
         [(12, "A, b", "8"), (12, "A, b", "8"), (12, " spaced ", "9"), (7, "", "8")], key=str
     )
+
+
+def test_coverage_on_hand_built_pages(spark):
+    cov = {r[1]: r[3:] for r in spark_rows(listing.coverage(_pages(spark)))}
+    assert cov["8"] == (2, 2, 3, 3, True)
+    assert cov["9"] == (None, 0, None, 1, False)
+    assert cov["10"] == (0, 0, 0, 0, True)
+    assert cov["11"] == (500, 1, 10000, 1, False)
