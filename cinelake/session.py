@@ -7,6 +7,7 @@ under ``spark.sql.warehouse.dir``.  Both are read from the running session.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import time
 import uuid
@@ -87,3 +88,22 @@ def cut_lineage(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Jobs that run Python inside tasks (``mapInPandas``,
+    ``applyInPandasWithState``) pickle functions that refer to this
+    package.  The package folder is added to the context's files; PySpark
+    puts the files root on every worker's ``sys.path``.  Done once per
+    context.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _shipped:
+        return
+    sc.addFile(os.path.dirname(os.path.abspath(__file__)), recursive=True)
+    _shipped.add(id(sc))

@@ -36,6 +36,7 @@ from cinelake.operators.relational import latest_per_key
 from cinelake.plans.listing import PAGE_KEY, listing_rows, parse_pages
 from cinelake.plans.refresh import upsert_details, usable_flag
 from cinelake.schemas import DETAILS, DETAILS_COLUMNS
+from cinelake.session import ship_package
 from cinelake.sources.sinks import list_subfolders, path_exists
 
 PAGES_SOURCE = T.StructType([
@@ -337,6 +338,7 @@ def _upsert_batch(out_dir: str):
 
 def start_details_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                                 max_files_per_trigger: int | None = 1):
+    ship_package(spark)
     stream = read_landed(spark, source_dir, RESPONSES_SOURCE, max_files_per_trigger)
     details = stream.where(F.col("endpoint") == "details").select(
         "film_id", "response_id", "fetched_at", "status", usable_flag().alias("usable"), "url", "body"
