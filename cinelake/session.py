@@ -7,6 +7,7 @@ under ``spark.sql.warehouse.dir``.  Both are read from the running session.
 
 from __future__ import annotations
 
+import math
 import os
 import posixpath
 import time
@@ -26,6 +27,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a run over ``input_bytes`` of landed data.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` (adaptive execution coalesces the small
+    ones), scans split files at the same size, a partition several times
+    the target counts as skewed and is split, and streaming state lives in
+    RocksDB so the response-id dedup state can exceed executor memory.
+    """
+    partitions = max(200, math.ceil(input_bytes / target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cinelake", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings."""
     builder = SparkSession.builder.appName(app_name)
