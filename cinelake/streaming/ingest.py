@@ -36,8 +36,8 @@ from cinelake.operators.relational import latest_per_key
 from cinelake.plans.listing import PAGE_KEY, listing_rows, parse_pages
 from cinelake.plans.refresh import upsert_details, usable_flag
 from cinelake.schemas import DETAILS, DETAILS_COLUMNS
-from cinelake.session import ship_package
-from cinelake.sources.sinks import list_subfolders, path_exists
+from cinelake.session import ship_package, warehouse_dir
+from cinelake.sources.sinks import list_subfolders, path_exists, publish_table
 
 PAGES_SOURCE = T.StructType([
     T.StructField("response_id", T.LongType()),
@@ -195,10 +195,20 @@ def quarantined_pages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def listing_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                   timeout_seconds: float | None = None) -> DataFrame:
-    """Run the ingest over everything landed so far and return the current listing."""
+                   timeout_seconds: float | None = None, table: str | None = "lista_filmes_stream",
+                   warehouse: str | None = None) -> DataFrame:
+    """Run the ingest over everything landed so far; publish and return the listing.
+
+    The merged listing is published as a new version of ``table`` (skipped
+    when ``table`` is None), so readers get a compacted copy rather than
+    merging the batch log themselves.
+    """
     _run(start_listing_ingest(spark, source_dir, out_dir, checkpoint_dir), timeout_seconds)
-    return current_listing(spark, out_dir)
+    current = current_listing(spark, out_dir)
+    if table is None:
+        return current
+    path = publish_table(current, table, warehouse or warehouse_dir(spark))
+    return spark.read.parquet(path)
 
 
 # --- fetch status per hour ---------------------------------------------------
@@ -363,7 +373,12 @@ def current_details(spark: SparkSession, stored: DataFrame, out_dir: str) -> Dat
 
 
 def details_stream_upsert(spark: SparkSession, stored: DataFrame, source_dir: str, out_dir: str,
-                          checkpoint_dir: str, timeout_seconds: float | None = None) -> DataFrame:
-    """Apply everything landed so far to ``stored`` and return the merged details."""
+                          checkpoint_dir: str, timeout_seconds: float | None = None,
+                          table: str | None = "d_filmes_stream", warehouse: str | None = None) -> DataFrame:
+    """Apply everything landed so far to ``stored``; publish and return the merged details."""
     _run(start_details_stream_upsert(spark, source_dir, out_dir, checkpoint_dir), timeout_seconds)
-    return current_details(spark, stored, out_dir)
+    merged = current_details(spark, stored, out_dir)
+    if table is None:
+        return merged
+    path = publish_table(merged, table, warehouse or warehouse_dir(spark))
+    return spark.read.parquet(path)
