@@ -129,18 +129,24 @@ def primary_genre_from_overview(spark: SparkSession, lake: str) -> DataFrame:
 # --- award win scoring -------------------------------------------------------
 
 def film_attributes(details: DataFrame) -> DataFrame:
-    """One row of attributes per film id over all its details rows."""
+    """One row of attributes per film id over all its details rows.
+
+    Genres are gathered as a set of exploded names, so the aggregation
+    buffer holds at most the distinct genres of a film however many copies
+    of it are stored.
+    """
     year = year_of_date_text("release_date")
-    return details.groupBy(F.col("id").alias("film_id")).agg(
+    scalars = details.groupBy(F.col("id").alias("film_id")).agg(
         F.avg("vote_average").alias("rating"),
         F.max("popularity").alias("popularity"),
         F.max(year).alias("year"),
         F.max("budget").alias("budget"),
         F.max("runtime").alias("runtime"),
-        F.array_distinct(F.flatten(F.collect_list(
-            F.coalesce(F.transform("genres", lambda g: category(g["name"])), F.array())
-        ))).alias("genre_names"),
     )
+    genres = details.select(F.col("id").alias("film_id"), F.explode("genres").alias("g")).groupBy("film_id").agg(
+        F.array_sort(F.collect_set(category(F.col("g.name")))).alias("genre_names")
+    )
+    return scalars.join(genres, on="film_id", how="left")
 
 
 def labelled_nominations(awards: DataFrame, details: DataFrame) -> DataFrame:

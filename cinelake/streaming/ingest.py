@@ -350,7 +350,9 @@ def start_details_stream_upsert(spark: SparkSession, source_dir: str, out_dir: s
                                 max_files_per_trigger: int | None = 1):
     ship_package(spark)
     stream = read_landed(spark, source_dir, RESPONSES_SOURCE, max_files_per_trigger)
-    details = stream.where(F.col("endpoint") == "details").select(
+    # Copies of one landed response are dropped before the per-film state
+    # function, which then sees only distinct responses of a film.
+    details = stream.where(F.col("endpoint") == "details").dropDuplicates(["response_id"]).select(
         "film_id", "response_id", "fetched_at", "status", usable_flag().alias("usable"), "url", "body"
     )
     newest = details.groupBy("film_id").applyInPandasWithState(
