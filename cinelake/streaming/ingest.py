@@ -3,9 +3,10 @@
 Landed responses arrive as Parquet files in a source folder.  Each job
 reads them with ``readStream`` and a declared schema, keeps its progress in
 a checkpoint folder, and writes each micro-batch into a folder named by
-the batch id.  A batch replayed after a stop finds its folder already
-committed (``_SUCCESS``) and skips the write, so a restart never applies a
-batch twice.  Readers merge the committed batch folders.
+the batch id (one sub-folder per attempt).  A batch replayed after a stop
+finds a committed attempt (``_SUCCESS``) and skips the write, so a restart
+never applies a batch twice and nothing is deleted.  Readers merge the
+first committed attempt of every batch.
 
 * ``listing_ingest``: catalogue pages -> listing rows.  Each batch keeps
   the newest usable response per page; the current listing takes, per
@@ -36,7 +37,7 @@ from cinelake.operators.relational import latest_per_key
 from cinelake.plans.listing import PAGE_KEY, listing_rows, parse_pages
 from cinelake.plans.refresh import upsert_details, usable_flag
 from cinelake.schemas import DETAILS, DETAILS_COLUMNS
-from cinelake.session import ship_package, warehouse_dir
+from cinelake.session import run_id, ship_package, warehouse_dir
 from cinelake.sources.sinks import list_subfolders, path_exists, publish_table
 
 PAGES_SOURCE = T.StructType([
@@ -81,23 +82,45 @@ def batch_folder(root: str, batch_id: int) -> str:
     return posixpath.join(root, f"batch={batch_id:012d}")
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed attempt folder of one batch, if any."""
+    for name in list_subfolders(spark, folder):
+        path = posixpath.join(folder, name)
+        if name.startswith("attempt-") and path_exists(spark, posixpath.join(path, "_SUCCESS")):
+            return path
+    return None
+
+
 def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows unless that batch was already committed.
 
-    A folder without ``_SUCCESS`` can only be left by a failed attempt at
-    this same batch, so it is replaced.
+    Each attempt writes its own folder, so a replay after a stop never
+    touches files an earlier attempt left behind; readers use the first
+    committed attempt of every batch.
     """
     folder = batch_folder(root, batch_id)
-    if path_exists(df.sparkSession, posixpath.join(folder, "_SUCCESS")):
+    if committed_attempt(df.sparkSession, folder) is not None:
         return
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("errorifexists").parquet(posixpath.join(folder, f"attempt-{run_id()}"))
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """One committed attempt folder per batch, in batch order."""
+    paths = []
+    for name in list_subfolders(spark, root):
+        if name.startswith("batch="):
+            attempt = committed_attempt(spark, posixpath.join(root, name))
+            if attempt is not None:
+                paths.append(attempt)
+    return paths
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batch folders under ``root`` (empty when none yet)."""
-    if not list_subfolders(spark, root):
+    """All committed batches under ``root`` (empty when none yet)."""
+    paths = committed_batches(spark, root)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _run(query, timeout_seconds: float | None) -> None:
@@ -254,12 +277,10 @@ def start_fetch_status_hourly(spark: SparkSession, source_dir: str, out_dir: str
 
 def latest_snapshot(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """The newest committed complete-mode snapshot."""
-    folders = [f for f in list_subfolders(spark, out_dir) if f.startswith("batch=")]
-    for folder in reversed(folders):
-        path = posixpath.join(out_dir, folder)
-        if path_exists(spark, posixpath.join(path, "_SUCCESS")):
-            return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    paths = committed_batches(spark, out_dir)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths[-1])
 
 
 def fetch_status_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
