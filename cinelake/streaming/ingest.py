@@ -202,13 +202,54 @@ def start_listing_ingest(spark: SparkSession, source_dir: str, out_dir: str, che
     )
 
 
-def current_listing(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The listing as of the committed batches: newest version of every page."""
-    versions = read_batches(spark, posixpath.join(out_dir, "versions"), PAGE_VERSIONS)
+def _batch_id(path: str) -> int:
+    return int(path.rstrip("/").split("/")[-2].split("=", 1)[1])
+
+
+def latest_compaction(spark: SparkSession, out_dir: str) -> tuple[str | None, int]:
+    """The newest committed compacted snapshot and the last batch it covers."""
+    root = posixpath.join(out_dir, "compacted")
+    best, upto = None, -1
+    for name in list_subfolders(spark, root):
+        path = posixpath.join(root, name)
+        if name.startswith("upto=") and path_exists(spark, posixpath.join(path, "rows", "_SUCCESS")):
+            covered = int(name.split("=", 1)[1].split("-", 1)[0])
+            if covered > upto:
+                best, upto = path, covered
+    return best, upto
+
+
+def current_listing(spark: SparkSession, out_dir: str, compact: bool = True) -> DataFrame:
+    """The listing as of the committed batches: newest version of every page.
+
+    Reads the newest compacted snapshot plus only the batches after it, so
+    the work per run follows what landed since the last run, not the whole
+    history.  With ``compact`` the merged state is written as a new snapshot
+    for the next run.
+    """
+    base, upto = latest_compaction(spark, out_dir)
+    version_paths = [p for p in committed_batches(spark, posixpath.join(out_dir, "versions")) if _batch_id(p) > upto]
+    log_paths = [p for p in committed_batches(spark, posixpath.join(out_dir, "log")) if _batch_id(p) > upto]
+
+    def read(paths: list[str], schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    versions = read(version_paths, PAGE_VERSIONS)
+    log = read(log_paths, LISTING_LOG)
+    if base is not None:
+        versions = versions.unionByName(spark.read.schema(PAGE_VERSIONS).parquet(posixpath.join(base, "versions")))
+        log = log.unionByName(spark.read.schema(LISTING_LOG).parquet(posixpath.join(base, "rows")))
     newest = latest_per_key(versions, PAGE_KEY, ["requested_at", "response_id"])
-    log = read_batches(spark, posixpath.join(out_dir, "log"), LISTING_LOG)
-    rows = log.join(newest, on=[*PAGE_KEY, "requested_at", "response_id"], how="left_semi")
-    return rows.dropDuplicates([*PAGE_KEY, "position"]).select(
+    rows = log.join(newest, on=[*PAGE_KEY, "requested_at", "response_id"], how="left_semi").dropDuplicates(
+        [*PAGE_KEY, "position"]
+    )
+    last = max([_batch_id(p) for p in version_paths] + [upto])
+    if compact and version_paths:
+        target = posixpath.join(out_dir, "compacted", f"upto={last:012d}-{run_id()}")
+        newest.write.mode("errorifexists").parquet(posixpath.join(target, "versions"))
+        rows.write.mode("errorifexists").parquet(posixpath.join(target, "rows"))
+        rows = spark.read.schema(LISTING_LOG).parquet(posixpath.join(target, "rows"))
+    return rows.select(
         "crawl_id", "watch_region", "provider_id", "page", "position", "film_id", "title", "original_title"
     )
 

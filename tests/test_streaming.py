@@ -57,6 +57,9 @@ def test_listing_stream_equals_batch_load_across_restart(spark, scratch):
     want = listing.listing_rows(listing.chosen_pages(everything))
     assert_rows_close(spark_rows(got), spark_rows(want))
     assert sorted(r[0] for r in spark_rows(ingest.quarantined_pages(spark, out).select("response_id"))) == [2]
+    # Nothing new landed: the compacted snapshot alone gives the same listing.
+    again = ingest.listing_ingest(spark, source, out, ckpt)
+    assert_rows_close(spark_rows(again), spark_rows(want))
 
 
 RESPONSES = ("response_id bigint, endpoint string, film_id bigint, url string, attempt int, fetched_at timestamp, "
