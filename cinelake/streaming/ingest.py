@@ -429,10 +429,28 @@ def start_details_stream_upsert(spark: SparkSession, source_dir: str, out_dir: s
     )
 
 
-def current_details(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataFrame:
-    """Stored details with every streamed film replaced by its newest document."""
-    log = read_batches(spark, posixpath.join(out_dir, "log"), UPSERT_LOG)
-    newest = latest_per_key(log, ["film_id"], ["fetched_at", "response_id"])
+def current_details(spark: SparkSession, stored: DataFrame, out_dir: str, compact: bool = True) -> DataFrame:
+    """Stored details with every streamed film replaced by its newest document.
+
+    The newest document per film is kept as a compacted snapshot; each run
+    merges that snapshot with the batches after it only.
+    """
+    root = posixpath.join(out_dir, "compacted")
+    base, upto = None, -1
+    for name in list_subfolders(spark, root):
+        path = posixpath.join(root, name)
+        covered = int(name.split("=", 1)[1].split("-", 1)[0]) if name.startswith("upto=") else -1
+        if covered > upto and path_exists(spark, posixpath.join(path, "_SUCCESS")):
+            base, upto = path, covered
+    paths = [p for p in committed_batches(spark, posixpath.join(out_dir, "log")) if _batch_id(p) > upto]
+    log = spark.read.schema(UPSERT_LOG).parquet(*paths) if paths else spark.createDataFrame([], UPSERT_LOG)
+    if base is not None:
+        log = log.unionByName(spark.read.schema(UPSERT_LOG).parquet(base))
+    newest = latest_per_key(log, ["film_id"], ["fetched_at", "response_id"]).select(*UPSERT_LOG.fieldNames())
+    if compact and paths:
+        target = posixpath.join(root, f"upto={max(_batch_id(p) for p in paths):012d}-{run_id()}")
+        newest.write.mode("errorifexists").parquet(target)
+        newest = spark.read.schema(UPSERT_LOG).parquet(target)
     return upsert_details(stored, newest).select(*DETAILS_COLUMNS)
 
 
