@@ -12,7 +12,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
@@ -129,24 +129,11 @@ def primary_genre_from_overview(spark: SparkSession, lake: str) -> DataFrame:
 # --- award win scoring -------------------------------------------------------
 
 def film_attributes(details: DataFrame) -> DataFrame:
-    """One row of attributes per film id over all its details rows.
-
-    Genres are gathered as a set of exploded names, so the aggregation
-    buffer holds at most the distinct genres of a film however many copies
-    of it are stored.
-    """
-    year = year_of_date_text("release_date")
-    scalars = details.groupBy(F.col("id").alias("film_id")).agg(
+    """Rating and popularity per film id over all its details rows (partial aggregates)."""
+    return details.groupBy(F.col("id").alias("film_id")).agg(
         F.avg("vote_average").alias("rating"),
         F.max("popularity").alias("popularity"),
-        F.max(year).alias("year"),
-        F.max("budget").alias("budget"),
-        F.max("runtime").alias("runtime"),
-    )
-    genres = details.select(F.col("id").alias("film_id"), F.explode("genres").alias("g")).groupBy("film_id").agg(
-        F.array_sort(F.collect_set(category(F.col("g.name")))).alias("genre_names")
     )
-    return scalars.join(genres, on="film_id", how="left")
 
 
 def labelled_nominations(awards: DataFrame, details: DataFrame) -> DataFrame:
@@ -167,13 +154,14 @@ def labelled_nominations(awards: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def award_pipeline() -> Pipeline:
-    numeric = ["rating", "log_popularity", "year", "log_budget", "runtime"]
+    """Logistic regression on the nominated film's rating and popularity.
+
+    Better-rated films win more often; category and genre indicators add
+    noise at the size of a nominations file, so they are left out.
+    """
     return Pipeline(stages=[
-        StringIndexer(inputCol="category_text", outputCol="category_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCol="category_idx", outputCol="category_vec", handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_names", outputCol="genre_vec", binary=True),
-        VectorAssembler(inputCols=["category_vec", "genre_vec", *numeric], outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=3, seed=11),
+        VectorAssembler(inputCols=["rating", "log_popularity"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
     ])
 
 
@@ -183,13 +171,8 @@ def award_win_model(spark: SparkSession, lake: str) -> DataFrame:
     noms = labelled_nominations(src.award_nominations, src.film_details)
     rows = noms.join(film_attributes(src.film_details), on="film_id", how="left").select(
         "film_id", "category", "title", "label",
-        category("category").alias("category_text"),
-        F.coalesce("genre_names", F.array()).alias("genre_names"),
         F.coalesce("rating", F.lit(0.0)).alias("rating"),
         F.log1p(F.greatest(F.coalesce("popularity", F.lit(0.0)), F.lit(0.0))).alias("log_popularity"),
-        F.coalesce(F.col("year").cast("double"), F.lit(0.0)).alias("year"),
-        F.log1p(F.greatest(F.coalesce("budget", F.lit(0)), F.lit(0)).cast("double")).alias("log_budget"),
-        F.coalesce(F.col("runtime").cast("double"), F.lit(0.0)).alias("runtime"),
     )
     model = award_pipeline().fit(rows.where(~is_holdout("film_id")))
     save_model(model, spark, "award_win_model")
