@@ -13,6 +13,7 @@ is reduced before the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,25 +66,51 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def chosen_pages(pages: DataFrame) -> DataFrame:
-    """The latest usable response per (crawl, provider, page).
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Every landed response with its usability and parsed envelope, parsed once.
 
-    Page 1 requested with and without a page parameter is one page, since
-    the key is the table's page column.
+    Non-200 responses are not parsed (their ``usable`` is false).
     """
-    parsed = pages.where(F.col("status") == 200).select(
-        *PAGE_KEY, *LATEST, "watch_region", "status", F.from_json(F.col("body"), CATALOG_PAGE).alias("doc")
+    doc = F.when(F.col("status") == 200, F.from_json(F.col("body"), CATALOG_PAGE))
+    return pages.select(
+        "response_id", *PAGE_KEY, "requested_at", "watch_region", "status", doc.alias("doc")
     ).select(
-        *PAGE_KEY, *LATEST, "watch_region", "status",
-        F.coalesce(usable_page(F.col("doc")), F.lit(False)).alias("usable"),
+        "response_id", *PAGE_KEY, "requested_at", "watch_region", "status",
+        ((F.col("status") == 200) & F.coalesce(usable_page(F.col("doc")), F.lit(False))).alias("usable"),
         F.col("doc.total_pages").alias("total_pages"),
         F.col("doc.total_results").alias("total_results"),
         F.col("doc.results").alias("results"),
     )
+
+
+def choose_pages(parsed: DataFrame) -> DataFrame:
+    """The latest usable response per (crawl, provider, page) from ``parsed_pages``."""
     values = [*LATEST, "watch_region", "status", "total_pages", "total_results", "results"]
     return latest_where(parsed, PAGE_KEY, LATEST, F.col("usable"), values)
 
 
+def chosen_pages(pages: DataFrame) -> DataFrame:
+    """The latest usable response per (crawl, provider, page).
+
+    Page 1 requested with and without a page parameter is one page, since
+    the key is the table's page column.
+    """
+    return choose_pages(parsed_pages(pages.where(F.col("status") == 200)))
+
+
+def quarantine_of(parsed: DataFrame) -> DataFrame:
+    """Unusable responses once each, with the reason, from ``parsed_pages``."""
+    return (
+        parsed.where(~F.col("usable"))
+        .select("response_id", "crawl_id", "provider_id", "page", "status", "requested_at")
+        .dropDuplicates(["response_id"])
+        .select(
+            "response_id", "crawl_id", "provider_id", "page", "status", "requested_at",
+            F.when(F.col("status") != 200, F.lit("http_error")).otherwise(F.lit("malformed")).alias("reason"),
+        )
+    )
+
+
 def listing_rows(chosen: DataFrame) -> DataFrame:
     """One row per results element of each chosen page, with its position."""
     return chosen.select(
@@ -113,17 +140,7 @@ def catalog_listing(pages: DataFrame) -> DataFrame:
 
 def quarantine(pages: DataFrame) -> DataFrame:
     """Every unusable response once, with the reason it cannot be used."""
-    flagged = parse_pages(pages).select(
-        "response_id", "crawl_id", "provider_id", "page", "status", "requested_at", "usable"
-    )
-    return (
-        flagged.where(~F.col("usable"))
-        .dropDuplicates(["response_id"])
-        .select(
-            "response_id", "crawl_id", "provider_id", "page", "status", "requested_at",
-            F.when(F.col("status") != 200, F.lit("http_error")).otherwise(F.lit("malformed")).alias("reason"),
-        )
-    )
+    return quarantine_of(parsed_pages(pages))
 
 
 def typed_listing(listing_raw: DataFrame) -> DataFrame:
@@ -302,9 +319,12 @@ def listing_crawl_load(spark: SparkSession, lake: str, warehouse: str | None = N
     same input publishes the same rows.
     """
     root = warehouse or warehouse_dir(spark)
-    pages = Lake(spark, lake).catalog_pages
-    publish_table(quarantine(pages), "catalog_page_quarantine", root)
-    path = publish_table(listing_rows(chosen_pages(pages)), "lista_filmes", root)
+    # Bodies are parsed once into a narrow projection kept on executor disks;
+    # both tables are derived from it.  A lost block is recomputed from the scan.
+    parsed = parsed_pages(Lake(spark, lake).catalog_pages).persist(StorageLevel.DISK_ONLY)
+    publish_table(quarantine_of(parsed), "catalog_page_quarantine", root)
+    path = publish_table(listing_rows(choose_pages(parsed)), "lista_filmes", root)
+    parsed.unpersist()
     return spark.read.parquet(path)
 
 
