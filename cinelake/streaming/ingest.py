@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cinelake.operators.relational import latest_per_key
-from cinelake.plans.listing import PAGE_KEY, listing_rows, parse_pages
+from cinelake.plans.listing import PAGE_KEY, choose_pages, listing_rows, parsed_pages, quarantine_of
 from cinelake.plans.refresh import upsert_details, usable_flag
 from cinelake.schemas import DETAILS, DETAILS_COLUMNS
 from cinelake.session import run_id, ship_package, warehouse_dir
@@ -167,24 +167,12 @@ QUARANTINE = T.StructType([
 
 def _listing_batch(out_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_pages(batch).persist()
-        bad = parsed.where(~F.col("usable")).dropDuplicates(["response_id"]).select(
-            "response_id", "crawl_id", "provider_id", "page", "status", "requested_at",
-            F.when(F.col("status") != 200, F.lit("http_error")).otherwise(F.lit("malformed")).alias("reason"),
-        )
-        write_batch_once(bad, posixpath.join(out_dir, "quarantine"), batch_id)
-        chosen = latest_per_key(
-            parsed.where("usable").select(
-                *PAGE_KEY, "requested_at", "response_id", "watch_region",
-                F.col("doc.results").alias("results"),
-            ),
-            PAGE_KEY, ["requested_at", "response_id"],
-        )
+        parsed = parsed_pages(batch).persist()
+        write_batch_once(quarantine_of(parsed), posixpath.join(out_dir, "quarantine"), batch_id)
+        chosen = choose_pages(parsed)
         versions = chosen.select(*PAGE_KEY, "requested_at", "response_id")
         write_batch_once(versions, posixpath.join(out_dir, "versions"), batch_id)
-        rows = listing_rows(chosen.select(*PAGE_KEY, "watch_region", "results")).join(
-            versions, on=PAGE_KEY
-        )
+        rows = listing_rows(chosen).join(versions, on=PAGE_KEY)
         write_batch_once(rows.select(*LISTING_LOG.fieldNames()), posixpath.join(out_dir, "log"), batch_id)
         parsed.unpersist()
     return apply
