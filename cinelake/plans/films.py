@@ -35,9 +35,11 @@ from cinelake.schemas import (
     DETAILS_COLUMNS,
     DETAILS_RENAMES,
     FILM_DIMENSION_COLUMNS,
+    PROVIDERS,
 )
 from cinelake.session import warehouse_dir
 from cinelake.sources.lake import Lake
+from cinelake.sources.readers import inline_table
 from cinelake.sources.sinks import publish_table
 
 DETAILS_KEY = ["id", "original_title"]
@@ -280,6 +282,21 @@ def awards_typed(spark: SparkSession, lake: str, warehouse: str | None = None) -
     return spark.read.parquet(path)
 
 
+# The original provider table, written from literal rows:
+# (id_streaming, nome_streaming, valor_streaming = monthly price).
+DEFAULT_PROVIDERS = [
+    ("8", "Netflix", 55.90),
+    ("384", "HBO Max", 34.90),
+    ("119", "Amazon Prime Video", 14.90),
+    ("337", "Disney Plus", 33.90),
+]
+
+
+def seed_providers(spark: SparkSession, rows=None) -> DataFrame:
+    """The provider dimension from literal rows, for lakes without a landed table."""
+    return inline_table(spark, rows if rows is not None else DEFAULT_PROVIDERS, PROVIDERS)
+
+
 def provider_dimension(spark: SparkSession, lake: str, warehouse: str | None = None) -> DataFrame:
     """Publish the provider dimension as JSON Lines; a rerun replaces it."""
     root = warehouse or warehouse_dir(spark)

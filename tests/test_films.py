@@ -106,3 +106,8 @@ def test_plan_picks_people_without_explode(spark, lake):
     plan = films.build_film_dimension(src.film_details, src.film_credits, src.award_nominations)
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in text and "Window" not in text
+
+
+def test_seeded_providers(spark):
+    rows = spark_rows(films.seed_providers(spark))
+    assert [r[0] for r in rows] == ["8", "384", "119", "337"] and all(isinstance(r[2], float) for r in rows)
