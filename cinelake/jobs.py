@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "listing_snapshot_diff": listing.listing_snapshot_diff,
     "crawl_coverage": listing.crawl_coverage,
     "listing_title_drift": listing.listing_title_drift,
+    "stored_listing_reconcile": listing.stored_listing_reconcile,
     # refresh
     "fetch_outcomes": refresh.fetch_outcomes,
     "details_land_parse": refresh.details_land_parse,

@@ -263,6 +263,26 @@ def title_drift(listing_raw: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def stored_reconcile(listing_raw: DataFrame, pages: DataFrame, region: str = "BR") -> DataFrame:
+    """Each provider's declared total against the rows of the stored listing.
+
+    ``expected`` is total_results of the chosen first page of the newest
+    crawl of ``region`` that has one; ``actual`` counts stored listing rows
+    of the provider (rows, not distinct films).  Providers on only one side
+    appear with a NULL or zero on the other.
+    """
+    first = chosen_pages(pages.where(F.col("watch_region") == region)).where(F.col("page") == 1)
+    declared = latest_per_key(first, ["provider_id"], LATEST, ["total_results"])
+    stored = typed_listing(listing_raw).groupBy("provider_id").agg(F.count(F.lit(1)).alias("actual"))
+    joined = declared.join(stored, on="provider_id", how="full")
+    actual = F.coalesce(F.col("actual"), F.lit(0)).cast("bigint")
+    diff = actual - F.col("total_results")
+    return joined.select(
+        F.col("provider_id").alias("streaming"), F.col("total_results").alias("expected"), actual.alias("actual"),
+        diff.alias("diff"), F.coalesce(diff == 0, F.lit(False)).alias("ok"),
+    )
+
+
 def snapshot_diff(listing_raw: DataFrame, pages: DataFrame, region: str = "BR") -> DataFrame:
     """Film-provider pairs added or removed between the stored listing and a crawl.
 
@@ -354,6 +374,12 @@ def listing_title_drift(spark: SparkSession, lake: str) -> DataFrame:
     return title_drift(src.listing_raw, src.film_details)
 
 
+def stored_listing_reconcile(spark: SparkSession, lake: str) -> DataFrame:
+    """Declared catalogue totals (region BR) against the stored listing's rows."""
+    src = Lake(spark, lake)
+    return stored_reconcile(src.listing_raw, src.catalog_pages)
+
+
 def listing_snapshot_diff(spark: SparkSession, lake: str) -> DataFrame:
     """Pairs added or removed in region BR since the stored listing."""
     src = Lake(spark, lake)
@@ -495,3 +521,15 @@ SELECT film_id, title, n_rows, stored_titles
 FROM listed JOIN stored USING (film_id)
 WHERE NOT list_contains(keys, lower(trim(title)))
 """
+
+STORED_LISTING_RECONCILE_SQL = f"""
+WITH {PAGES_CTE},
+declared AS (
+  SELECT provider_id, arg_max(CAST(json_extract(body, '$.total_results') AS BIGINT), (requested_at, response_id))
+           AS expected
+  FROM w WHERE page = 1 AND watch_region = 'BR' GROUP BY provider_id),
+stored AS (SELECT provider_id, count(*) AS actual FROM ({LISTING_TYPED_SQL}) GROUP BY provider_id)
+SELECT coalesce(d.provider_id, s.provider_id) AS streaming, expected, coalesce(actual, 0) AS actual,
+       coalesce(actual, 0) - expected AS diff, coalesce(coalesce(actual, 0) - expected = 0, false) AS ok
+FROM declared d FULL OUTER JOIN stored s ON d.provider_id = s.provider_id
+"""

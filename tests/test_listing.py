@@ -21,6 +21,7 @@ CASES = [
     ("listing_snapshot_diff", listing.LISTING_SNAPSHOT_DIFF_SQL),
     ("crawl_coverage", listing.CRAWL_COVERAGE_SQL),
     ("listing_title_drift", listing.LISTING_TITLE_DRIFT_SQL),
+    ("stored_listing_reconcile", listing.STORED_LISTING_RECONCILE_SQL),
 ]
 
 
