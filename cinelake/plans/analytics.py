@@ -322,7 +322,10 @@ _CLEAN = """
 clean AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY id, original_title ORDER BY (imdb_id IS NOT NULL) DESC) AS rn
+      PARTITION BY id, original_title ORDER BY (imdb_id IS NOT NULL) DESC,
+        imdb_id DESC NULLS LAST, original_language DESC NULLS LAST, budget DESC NULLS LAST,
+        revenue DESC NULLS LAST, popularity DESC NULLS LAST, release_date DESC NULLS LAST,
+        runtime DESC NULLS LAST, vote_average DESC NULLS LAST, vote_count DESC NULLS LAST) AS rn
     FROM film_details)
   WHERE rn = 1 AND imdb_id IS NOT NULL)"""
 

@@ -55,13 +55,14 @@ def copy_preference(details: DataFrame) -> list:
     """Which stored copy of an (id, title) group wins.
 
     A copy with an imdb_id beats one without; among the rest, the copy with
-    the greatest hash of its scalar attributes wins.  The hash does not
-    depend on which columns a job reads, so every job keeps the same copy,
-    and it avoids the long text and array columns, so a job that does not
-    need them does not read them.
+    the greatest tuple of its scalar attributes (in ``TIE_BREAK_COLUMNS``
+    order, NULL lowest) wins.  The rule does not depend on which columns a
+    job reads, so every job keeps the same copy, and it avoids the long
+    text and array columns, so a job that does not need them does not read
+    them.
     """
     scalars = [F.col(c) for c in TIE_BREAK_COLUMNS if c in details.columns]
-    return [F.col("imdb_id").isNotNull().alias("_has_imdb"), F.xxhash64(*scalars).alias("_row_hash")]
+    return [F.col("imdb_id").isNotNull().alias("_has_imdb"), F.struct(*scalars).alias("_tie")]
 
 
 def dedup_details(details: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -75,8 +76,8 @@ def dedup_details(details: DataFrame, columns: list[str] | None = None) -> DataF
         if needed not in cols:
             cols = [*cols, needed]
     ranked = details.select(*cols, *copy_preference(details))
-    deduped = dedup_by_key(ranked, DETAILS_KEY, prefer=[F.col("_has_imdb"), F.col("_row_hash")])
-    return deduped.drop("_has_imdb", "_row_hash")
+    deduped = dedup_by_key(ranked, DETAILS_KEY, prefer=[F.col("_has_imdb"), F.col("_tie")])
+    return deduped.drop("_has_imdb", "_tie")
 
 
 def clean_details(details: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -142,8 +143,8 @@ def build_film_dimension(details: DataFrame, credits: DataFrame, awards: DataFra
     cols = [c for c in DETAILS_COLUMNS if c not in ("genres", "production_companies")]
     pre = details.select(*cols, studio_of(F.col("production_companies")).alias("estudio"),
                          *copy_preference(details))
-    deduped = dedup_by_key(pre, DETAILS_KEY, prefer=[F.col("_has_imdb"), F.col("_row_hash")]).drop(
-        "_has_imdb", "_row_hash"
+    deduped = dedup_by_key(pre, DETAILS_KEY, prefer=[F.col("_has_imdb"), F.col("_tie")]).drop(
+        "_has_imdb", "_tie"
     )
     if observations and "deduplicated" in observations:
         deduped = deduped.observe(observations["deduplicated"], F.count(F.lit(1)).alias("n"))
@@ -328,7 +329,10 @@ CLEAN_DETAILS_CTE = """
 clean AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY id, original_title ORDER BY (imdb_id IS NOT NULL) DESC) AS rn
+      PARTITION BY id, original_title ORDER BY (imdb_id IS NOT NULL) DESC,
+        imdb_id DESC NULLS LAST, original_language DESC NULLS LAST, budget DESC NULLS LAST,
+        revenue DESC NULLS LAST, popularity DESC NULLS LAST, release_date DESC NULLS LAST,
+        runtime DESC NULLS LAST, vote_average DESC NULLS LAST, vote_count DESC NULLS LAST) AS rn
     FROM film_details)
   WHERE rn = 1 AND imdb_id IS NOT NULL
 )"""
