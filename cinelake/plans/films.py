@@ -16,7 +16,7 @@ Design notes for scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import (
@@ -132,25 +132,15 @@ def award_wins(awards: DataFrame) -> DataFrame:
     )
 
 
-def build_film_dimension(details: DataFrame, credits: DataFrame, awards: DataFrame,
-                         observations: dict[str, Observation] | None = None) -> DataFrame:
-    """Cleaned details with studio, lead actor, director and award wins.
-
-    ``observations`` (stage name to ``Observation``) record row counts after
-    the dedup, the imdb filter and the joins during the one action that
-    materialises the result.
-    """
+def build_film_dimension(details: DataFrame, credits: DataFrame, awards: DataFrame) -> DataFrame:
+    """Cleaned details with studio, lead actor, director and award wins."""
     cols = [c for c in DETAILS_COLUMNS if c not in ("genres", "production_companies")]
     pre = details.select(*cols, studio_of(F.col("production_companies")).alias("estudio"),
                          *copy_preference(details))
     deduped = dedup_by_key(pre, DETAILS_KEY, prefer=[F.col("_has_imdb"), F.col("_tie")]).drop(
         "_has_imdb", "_tie"
     )
-    if observations and "deduplicated" in observations:
-        deduped = deduped.observe(observations["deduplicated"], F.count(F.lit(1)).alias("n"))
     kept = deduped.where(F.col("imdb_id").isNotNull())
-    if observations and "imdb_filtered" in observations:
-        kept = kept.observe(observations["imdb_filtered"], F.count(F.lit(1)).alias("n"))
     clean = rename_columns(kept, DETAILS_RENAMES)
 
     # Credits are unique per id; grouping by id keeps that true even if a
@@ -162,31 +152,35 @@ def build_film_dimension(details: DataFrame, credits: DataFrame, awards: DataFra
         .select("id_filme", F.col("p.protagonista").alias("protagonista"), F.col("p.diretor").alias("diretor"))
     )
     enriched = clean.join(people, on="id_filme", how="left").join(award_wins(awards), on="nome_filme", how="left")
-    out = enriched.select(*FILM_DIMENSION_COLUMNS)
-    if observations and "enriched" in observations:
-        out = out.observe(observations["enriched"], F.count(F.lit(1)).alias("n"))
-    return out
+    return enriched.select(*FILM_DIMENSION_COLUMNS)
 
 
-def stage_counts(details: DataFrame, credits: DataFrame, awards: DataFrame) -> DataFrame:
-    """Rows at each stage of the film dimension build (stage, n).
+def early_stage_counts(details: DataFrame) -> DataFrame:
+    """One row: raw rows, (id, title) groups, and groups kept by the imdb filter.
 
-    Raw, deduplicated and filtered counts come from one aggregation over
-    the (id, title) groups; the enriched count is the row count of the
-    dimension itself, so any fan-out from a join would show.
+    Reads only the key columns and imdb_id; one aggregation over the groups.
     """
     groups = details.groupBy(*DETAILS_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.col("imdb_id").isNotNull()).alias("keep"),
     )
-    totals = groups.agg(
-        F.sum("rows").cast("bigint").alias("raw"),
+    return groups.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("raw"),
         F.count(F.lit(1)).alias("deduplicated"),
         F.count_if(F.col("keep")).alias("imdb_filtered"),
     )
-    early = totals.select(
+
+
+def stage_counts(details: DataFrame, credits: DataFrame, awards: DataFrame) -> DataFrame:
+    """Rows at each stage of the film dimension build (stage, n).
+
+    Raw, deduplicated and filtered counts come from one aggregation over
+    the (id, title) groups; the enriched count is the row count of the
+    dimension itself, so any fan-out from a join would show.
+    """
+    early = early_stage_counts(details).select(
         F.inline(F.array(
-            F.struct(F.lit("raw").alias("stage"), F.coalesce("raw", F.lit(0)).cast("bigint").alias("n")),
+            F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("n")),
             F.struct(F.lit("deduplicated").alias("stage"), F.col("deduplicated").cast("bigint").alias("n")),
             F.struct(F.lit("imdb_filtered").alias("stage"), F.col("imdb_filtered").cast("bigint").alias("n")),
             F.struct(F.lit("renamed").alias("stage"), F.col("imdb_filtered").cast("bigint").alias("n")),
@@ -224,16 +218,19 @@ def film_dimension(spark: SparkSession, lake: str, warehouse: str | None = None)
     """Build and publish the film dimension; returns the published rows.
 
     The dimension replaces rows and schema of table ``film_dimension``
-    atomically.  Row counts after dedup, imdb filter and joins are
-    observed during the write and published as ``film_dimension_audit``;
+    atomically.  Row counts after dedup, imdb filter, rename and joins are
+    published as ``film_dimension_audit`` (the first two from one narrow
+    aggregation over the details keys, the last from the published table);
     the job fails if the joins changed the cleaned row count.
     """
     root = warehouse or warehouse_dir(spark)
     src = Lake(spark, lake)
-    obs = {k: Observation(k) for k in ("deduplicated", "imdb_filtered", "enriched")}
-    dim = build_film_dimension(src.film_details, src.film_credits, src.award_nominations, obs)
-    path = publish_table(dim, "film_dimension", root)
-    counts = {k: int(o.get["n"]) for k, o in obs.items()}
+    path = publish_table(build_film_dimension(src.film_details, src.film_credits, src.award_nominations),
+                         "film_dimension", root)
+    published = spark.read.parquet(path)
+    early = early_stage_counts(src.film_details).first()
+    counts = {"deduplicated": int(early["deduplicated"]), "imdb_filtered": int(early["imdb_filtered"]),
+              "enriched": published.count()}
     if counts["enriched"] != counts["imdb_filtered"]:
         raise RuntimeError(f"film dimension joins changed the row count: {counts}")
     audit = spark.createDataFrame(
@@ -242,7 +239,7 @@ def film_dimension(spark: SparkSession, lake: str, warehouse: str | None = None)
         "stage string, n bigint",
     )
     publish_table(audit, "film_dimension_audit", root)
-    return spark.read.parquet(path)
+    return published
 
 
 def genre_bridge(spark: SparkSession, lake: str, warehouse: str | None = None) -> DataFrame:
