@@ -77,15 +77,16 @@ def overwrite_checked(df: DataFrame, name: str, root: str) -> str:
 
 # --- jobs over a lake folder -------------------------------------------------
 
-def csv_roundtrip(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Write ``df`` as CSV with a header, overwriting ``path``, and read it back typed."""
-    sink_csv(df, path, mode="overwrite")
+def csv_roundtrip(df: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as CSV with a header and read it back with ``schema``."""
+    sink_csv(df, path, mode=mode)
     return read_csv_typed(df.sparkSession, path, schema)
 
 
 def listing_csv_roundtrip(spark: SparkSession, lake: str) -> DataFrame:
-    """Write the typed listing as CSV with a header and read it back typed."""
-    return csv_roundtrip(typed_listing(Lake(spark, lake).listing_raw), run_folder(spark, "listing_csv"), LISTING_TYPED)
+    """Write the typed listing as CSV with a header, overwriting its folder, and read it back."""
+    folder = run_folder(spark, "listing_csv")
+    return csv_roundtrip(typed_listing(Lake(spark, lake).listing_raw), folder, LISTING_TYPED, mode="overwrite")
 
 
 def landed_text_roundtrip(spark: SparkSession, lake: str) -> DataFrame:

@@ -33,13 +33,17 @@ class SchemaMismatch(ValueError):
     """New rows do not have the table's column names, order and types."""
 
 
-def sink_raw(df: DataFrame, c: str, path: str, mode: str = "overwrite") -> None:
-    """Land one text column unparsed, one value per line."""
+def sink_raw(df: DataFrame, c: str, path: str, mode: str = "errorifexists") -> None:
+    """Land one text column unparsed, one value per line.
+
+    ``mode="overwrite"`` replaces the folder; by default an existing folder
+    is refused.
+    """
     df.select(F.col(c).cast("string").alias("value")).write.mode(mode).text(path)
 
 
-def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
-    """Write CSV with a header line per file."""
+def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> None:
+    """Write CSV with a header line per file; ``mode="overwrite"`` replaces the folder."""
     df.write.mode(mode).options(**{**CSV_FIDELITY, **options}).csv(path, header=True)
 
 
