@@ -40,10 +40,16 @@ def bipartite_components(edges: DataFrame, left: str = "film_id", right: str = "
     for _ in range(max_rounds):
         right_labels = edges.join(labels, on=left).groupBy(right).agg(F.min("label").alias("label"))
         proposed = edges.join(right_labels, on=right).groupBy(left).agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, on=left, how="left").select(
+        stepped = labels.join(proposed, on=left, how="left").select(
+            left, F.col("label").alias("old"), F.least("label", F.coalesce("proposed", "label")).alias("label")
+        )
+        # Pointer jumping: a film also takes its label's label, which lies in
+        # the same component, so chains of labels shorten by half per round.
+        jumps = stepped.select(F.col(left).alias("label"), F.col("label").alias("jump"))
+        updated = stepped.join(jumps, on="label", how="left").select(
             left,
-            F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.coalesce("proposed", "label") < F.col("label")).alias("changed"),
+            F.least("label", F.coalesce("jump", "label")).alias("label"),
+            (F.least("label", F.coalesce("jump", "label")) < F.col("old")).alias("changed"),
         )
         updated = cut_lineage(updated)
         if updated.where("changed").limit(1).count() == 0:
