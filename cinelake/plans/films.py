@@ -228,9 +228,12 @@ def film_dimension(spark: SparkSession, lake: str, warehouse: str | None = None)
     path = publish_table(build_film_dimension(src.film_details, src.film_credits, src.award_nominations),
                          "film_dimension", root)
     published = spark.read.parquet(path)
-    early = early_stage_counts(src.film_details).first()
-    counts = {"deduplicated": int(early["deduplicated"]), "imdb_filtered": int(early["imdb_filtered"]),
-              "enriched": published.count()}
+    # One job: the stage counts from the details keys and the published row count.
+    stages = early_stage_counts(src.film_details).select(F.inline(F.array(
+        F.struct(F.lit("deduplicated").alias("stage"), F.col("deduplicated").cast("bigint").alias("n")),
+        F.struct(F.lit("imdb_filtered").alias("stage"), F.col("imdb_filtered").cast("bigint").alias("n")),
+    ))).unionByName(published.agg(F.lit("enriched").alias("stage"), F.count(F.lit(1)).alias("n")))
+    counts = {row["stage"]: int(row["n"]) for row in stages.collect()}
     if counts["enriched"] != counts["imdb_filtered"]:
         raise RuntimeError(f"film dimension joins changed the row count: {counts}")
     audit = spark.createDataFrame(
