@@ -19,13 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.storage import store
+from cinelake.llm.storage import size_checked, store
 from cinelake.llm.words import NOT_SPACE, find_words, mix, text_buffer, windows, words_per_text
 from cinelake.session import ship_package
 
 SKETCH_BITS = 2048
-#: Ids of documents that may be broadcast: 8 MB.
-BROADCAST_ROWS = 1_000_000
 
 
 def most_apart(a, b, percent: int):
@@ -165,8 +163,7 @@ def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, per
     """Those of the candidate pairs (a, b) whose whole sets are similar enough."""
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     ids = store(signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-    sets = docs.join(ids, "doc_id", "left_semi").select(_whole_sets(size)("text").alias("s")).select("s.*").dropDuplicates(["node"])
+    sets = docs.join(size_checked(ids), "doc_id", "left_semi").select(_whole_sets(size)("text").alias("s")).select("s.*").dropDuplicates(["node"])
     sets = store(sets)
 
     @F.arrow_udf("boolean")
@@ -230,6 +227,20 @@ def find_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
+    """``docs`` without near duplicates: of each component the document with the smallest doc_id stays.
+
+    Rows that repeat both doc_id and text count once.  Rows without a doc_id stay.
+    """
+    found = store(find_duplicates(docs, size, percent))
+    extra = store(found.where("component_id != doc_id").select("doc_id").distinct())
+    kept = docs.join(size_checked(extra), "doc_id", "left_anti")
+    if found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept.select(docs.columns)
+    named = kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+    return named.unionByName(kept.where("doc_id is null")).select(docs.columns)
+
+
 def document_duplicates(spark: SparkSession, lake: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return find_duplicates(spark.read.parquet(f"{lake}/documents.parquet"))

@@ -84,6 +84,24 @@ def secrets_column(spark: SparkSession, vocabulary: str, text: str = "text", mos
     return find(F.col(text))
 
 
+def redact(text: Column, spans: Column, mark: str = "<secret>") -> Column:
+    """The text with each run of overlapping spans replaced by ``mark``."""
+
+    @F.arrow_udf("string")
+    def cut(column: pa.Array, found: pa.Array) -> pa.Array:
+        out = []
+        for value, places in zip(column.to_pylist(), found.to_pylist(), strict=True):
+            at, parts = 0, []
+            for place in places or ():
+                if place["start"] >= at:
+                    parts += [value[at:place["start"]], mark]
+                at = max(at, place["end"])
+            out.append("".join([*parts, value[at:]]) if parts else value)
+        return pa.array(out, pa.string())
+
+    return cut(text, spans)
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
