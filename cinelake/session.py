@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import math
 import os
+import pathlib
 import posixpath
+import tempfile
 import time
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -118,14 +121,17 @@ _shipped: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``.
 
-    Jobs that run Python inside tasks (``mapInPandas``,
-    ``applyInPandasWithState``) pickle functions that refer to this
-    package.  The package folder is added to the context's files; PySpark
-    puts the files root on every worker's ``sys.path``.  Done once per
-    context.
+    Functions that run inside tasks refer to this package.  It is sent as one
+    zip file, which Spark copies to every executor, in local mode and on
+    clusters alike.  Done once per context.
     """
     sc = spark.sparkContext
     if id(sc) in _shipped:
         return
-    sc.addFile(os.path.dirname(os.path.abspath(__file__)), recursive=True)
+    package = pathlib.Path(__file__).resolve().parent
+    path = os.path.join(tempfile.mkdtemp(prefix="cinelake-"), "cinelake.zip")
+    with zipfile.ZipFile(path, "w") as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.write(file, file.relative_to(package.parent))
+    sc.addPyFile(path)
     _shipped.add(id(sc))
