@@ -24,6 +24,8 @@ from cinelake.llm.words import NOT_SPACE, find_words, mix, text_buffer, windows,
 from cinelake.session import ship_package
 
 SKETCH_BITS = 2048
+#: Sets to compare are broadcast up to this size, else shuffled.
+BROADCAST_BYTES = 24 << 20
 
 
 def most_apart(a, b, percent: int):
@@ -144,19 +146,24 @@ def _near_sketches(percent: int):
 def connect(edges: DataFrame) -> DataFrame:
     """Connected components of edges (a, b): rows (node, label), label the smallest node.
 
-    Each round takes the least label among neighbours, then that label's own label.
+    Large and small stars in turn: every node's larger neighbours, then its
+    smaller ones, are tied to the least node among them.  Edges only get fewer,
+    and end as one star for each component.
     """
-    both = store(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    while True:
-        labels = store(labels)
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
-        least = labels.join(near, F.col("node") == F.col("a")).select("node", "label", F.least("label", "near").alias("next"))
-        jump = labels.select(F.col("node").alias("next"), F.col("label").alias("far"))
-        moved = store(least.join(jump, "next", "left").select("node", "label", F.least("next", "far").alias("to")))
-        if moved.where("to < label").isEmpty():
-            return labels
-        labels = moved.select("node", F.col("to").alias("label"))
+    state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("node", "label") % (1 << 31))).first()
+    stars = store(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label")).distinct())
+    before = None
+    while before != (now := state(stars)):
+        before = now
+        around = Window.partitionBy("node")
+        both = stars.unionByName(stars.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        large = both.withColumn("least", F.least("node", F.min("label").over(around))).where("label > node").select(
+            F.col("label").alias("node"), F.col("least").alias("label")).distinct()
+        small = large.withColumn("least", F.min("label").over(around))
+        tied = small.select("node", F.col("least").alias("label")).unionByName(
+            small.where("label > least").select(F.col("label").alias("node"), F.col("least").alias("label")))
+        stars = store(tied.distinct())
+    return stars.unionByName(stars.select("label").distinct().select(F.col("label").alias("node"), "label"))
 
 
 def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -165,6 +172,8 @@ def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, per
     ids = store(signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
     sets = docs.join(size_checked(ids), "doc_id", "left_semi").select(_whole_sets(size)("text").alias("s")).select("s.*").dropDuplicates(["node"])
     sets = store(sets)
+    if (sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
+        sets = F.broadcast(sets)
 
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, other: pa.Array) -> pa.Array:
