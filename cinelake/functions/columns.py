@@ -36,7 +36,7 @@ def null_default(c: str | Column, default) -> Column:
 
 def is_plain_digits(c: str | Column) -> Column:
     """True when the text is one or more ASCII digits 0-9 and nothing else."""
-    return col_(c).rlike("^[0-9]+$")
+    return col_(c).rlike(r"^[0-9]+\z")
 
 
 def digits_to_long(c: str | Column) -> Column:
@@ -80,7 +80,7 @@ def is_award_win(film: str | Column = "_c5", flag: str | Column = "_c6") -> Colu
 
 def strict_int(c: str | Column) -> Column:
     """Integer value of a text that is a plain decimal integer, else NULL."""
-    return F.when(col_(c).rlike("^[+-]?[0-9]+$"), col_(c).try_cast("int"))
+    return F.when(col_(c).rlike(r"^[+-]?[0-9]+\z"), col_(c).try_cast("int"))
 
 
 def flag_to_boolean(c: str | Column) -> Column:
@@ -114,5 +114,5 @@ def year_of_date_text(c: str | Column) -> Column:
     """Year of a ``yyyy-MM-dd`` text as an integer, NULL for anything else."""
     text = col_(c)
     return F.when(
-        text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.substring(text, 1, 4).cast("int")
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.substring(text, 1, 4).cast("int")
     )

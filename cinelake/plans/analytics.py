@@ -107,7 +107,8 @@ def film_ratings(details: DataFrame) -> DataFrame:
     Identical repeated rows count once: rows are keyed by a hash of every
     column, so the dedup shuffles three narrow columns, not whole rows.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in DETAILS_COLUMNS])
+    whole = F.to_json(F.struct(*[F.col(c) for c in DETAILS_COLUMNS]), {"ignoreNullFields": "false"})
+    row_hash = F.xxhash64(whole)  # of the columns themselves it would skip NULLs, so that different rows could agree
     distinct_rows = details.select(F.col("id").alias("film_id"), row_hash.alias("h"), "vote_average").distinct()
     return distinct_rows.groupBy("film_id").agg(F.avg("vote_average").alias("rating"))
 

@@ -220,22 +220,26 @@ def film_dimension(spark: SparkSession, lake: str, warehouse: str | None = None)
     The dimension replaces rows and schema of table ``film_dimension``
     atomically.  Row counts after dedup, imdb filter, rename and joins are
     published as ``film_dimension_audit`` (the first two from one narrow
-    aggregation over the details keys, the last from the published table);
-    the job fails if the joins changed the cleaned row count.
+    aggregation over the details keys, the last from the written rows);
+    the job fails before the table goes live if the joins changed the cleaned row count.
     """
     root = warehouse or warehouse_dir(spark)
     src = Lake(spark, lake)
+    counts: dict[str, int] = {}
+
+    def check_rows(written: DataFrame) -> None:
+        # One job: the stage counts from the details keys and the written row count.
+        stages = early_stage_counts(src.film_details).select(F.inline(F.array(
+            F.struct(F.lit("deduplicated").alias("stage"), F.col("deduplicated").cast("bigint").alias("n")),
+            F.struct(F.lit("imdb_filtered").alias("stage"), F.col("imdb_filtered").cast("bigint").alias("n")),
+        ))).unionByName(written.agg(F.lit("enriched").alias("stage"), F.count(F.lit(1)).alias("n")))
+        counts.update({row["stage"]: int(row["n"]) for row in stages.collect()})
+        if counts["enriched"] != counts["imdb_filtered"]:
+            raise RuntimeError(f"film dimension joins changed the row count: {counts}")
+
     path = publish_table(build_film_dimension(src.film_details, src.film_credits, src.award_nominations),
-                         "film_dimension", root)
+                         "film_dimension", root, verify=check_rows)
     published = spark.read.parquet(path)
-    # One job: the stage counts from the details keys and the published row count.
-    stages = early_stage_counts(src.film_details).select(F.inline(F.array(
-        F.struct(F.lit("deduplicated").alias("stage"), F.col("deduplicated").cast("bigint").alias("n")),
-        F.struct(F.lit("imdb_filtered").alias("stage"), F.col("imdb_filtered").cast("bigint").alias("n")),
-    ))).unionByName(published.agg(F.lit("enriched").alias("stage"), F.count(F.lit(1)).alias("n")))
-    counts = {row["stage"]: int(row["n"]) for row in stages.collect()}
-    if counts["enriched"] != counts["imdb_filtered"]:
-        raise RuntimeError(f"film dimension joins changed the row count: {counts}")
     audit = spark.createDataFrame(
         [("deduplicated", counts["deduplicated"]), ("imdb_filtered", counts["imdb_filtered"]),
          ("renamed", counts["imdb_filtered"]), ("enriched", counts["enriched"])],

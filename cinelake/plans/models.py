@@ -115,10 +115,8 @@ def primary_genre_from_overview(spark: SparkSession, lake: str) -> DataFrame:
     clean = clean_details(Lake(spark, lake).film_details, ["id", "original_title", "imdb_id", "overview", "genres"])
     rows = clean.where(
         (F.length("sinopse") > 0) & (F.size("genres") > 0)
-    ).select("id_filme", "nome_filme", "sinopse", F.get("genres", 0)["name"].alias("label_name")).where(
-        F.col("label_name").isNotNull()
-    )
-    model = genre_pipeline().fit(rows.where(~is_holdout("id_filme")))
+    ).select("id_filme", "nome_filme", "sinopse", F.get("genres", 0)["name"].alias("label_name"))
+    model = genre_pipeline().fit(rows.where(~is_holdout("id_filme") & F.col("label_name").isNotNull()))
     save_model(model, spark, "primary_genre_from_overview")
     labels = model.stages[0].labels
     scored = model.transform(rows.where(is_holdout("id_filme")).drop("label_name"))

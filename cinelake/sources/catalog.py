@@ -36,17 +36,28 @@ def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
     spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{_quote_ident(name)}")
 
 
+def _same_layout(spark: SparkSession, name: str, path: str, fmt: str) -> bool:
+    """Whether a table has the format and columns of the files at ``path``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_ident(name)}")
+    provider = described.where("col_name = 'Provider'").first()
+    columns = lambda df: [(f.name, f.dataType) for f in df.schema]
+    return (provider is not None and provider["data_type"].lower() == fmt.lower()
+            and columns(spark.table(name)) == columns(spark.read.format(fmt).load(path)))
+
+
 def repoint_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Point ``name`` at ``path``, registering it when absent.
 
     Readers resolving the name see either the old location or the new one,
     never a half-written folder, because the new folder is complete before
-    the catalog is changed.
+    the catalog is changed.  If the new files have another schema or format,
+    the name is bound afresh, as a location alone would keep the old columns.
     """
-    if table_exists(spark, name):
+    if table_exists(spark, name) and _same_layout(spark, name, path, fmt):
         spark.sql(f"ALTER TABLE {_quote_ident(name)} SET LOCATION {_quote_text(path)}")
         spark.catalog.refreshTable(name)
     else:
+        drop_table(spark, name)
         register_table(spark, name, path, fmt)
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import posixpath
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from cinelake.sources.catalog import repoint_table, table_exists
 # CSV options that keep NULL apart from the empty string and survive commas,
 # quotes and line breaks inside values.
 CSV_FIDELITY = {
-    "nullValue": "\\N",
+    "nullValue": "\x01NULL\x01",  # control characters, so that no text reads as NULL
     "emptyValue": '""',
     "escape": '"',
     "quote": '"',
@@ -95,12 +97,15 @@ def same_schema(a: T.StructType, b: T.StructType) -> bool:
 
 
 def publish_table(df: DataFrame, name: str, root: str, fmt: str = "parquet",
-                  check_schema: bool = False, num_files: int | None = None) -> str:
+                  check_schema: bool = False, num_files: int | None = None,
+                  verify: Callable[[DataFrame], None] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and repoint the name.
 
     With ``check_schema`` the write is refused (``SchemaMismatch``) unless
     the rows have the registered table's schema; the old rows stay in place.
-    Without it, rows and schema are both replaced.  Returns the new location.
+    Without it, rows and schema are both replaced.  ``verify`` gets the written
+    rows and may raise; the table then keeps its old rows.  Returns the new
+    location.
     """
     spark = df.sparkSession
     if check_schema and table_exists(spark, name):
@@ -116,6 +121,8 @@ def publish_table(df: DataFrame, name: str, root: str, fmt: str = "parquet",
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")
     writer.save(path)
+    if verify is not None:
+        verify(spark.read.format(fmt).load(path))
     repoint_table(spark, name, path, fmt)
     return path
 

@@ -171,15 +171,16 @@ def _listing_batch(out_dir: str):
         write_batch_once(quarantine_of(parsed), posixpath.join(out_dir, "quarantine"), batch_id)
         chosen = choose_pages(parsed)
         versions = chosen.select(*PAGE_KEY, "requested_at", "response_id")
-        write_batch_once(versions, posixpath.join(out_dir, "versions"), batch_id)
         rows = listing_rows(chosen).join(versions, on=PAGE_KEY)
         write_batch_once(rows.select(*LISTING_LOG.fieldNames()), posixpath.join(out_dir, "log"), batch_id)
+        # Last, as readers take a batch into account once its versions are there.
+        write_batch_once(versions, posixpath.join(out_dir, "versions"), batch_id)
         parsed.unpersist()
     return apply
 
 
 def start_listing_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = 1):
+                         max_files_per_trigger: int | None = None):
     """Start consuming landed page responses; processes what is available, then stops."""
     stream = read_landed(spark, source_dir, PAGES_SOURCE, max_files_per_trigger)
     return (
@@ -217,7 +218,8 @@ def current_listing(spark: SparkSession, out_dir: str, compact: bool = True) ->
     """
     base, upto = latest_compaction(spark, out_dir)
     version_paths = [p for p in committed_batches(spark, posixpath.join(out_dir, "versions")) if _batch_id(p) > upto]
-    log_paths = [p for p in committed_batches(spark, posixpath.join(out_dir, "log")) if _batch_id(p) > upto]
+    complete = {_batch_id(p) for p in version_paths}
+    log_paths = [p for p in committed_batches(spark, posixpath.join(out_dir, "log")) if _batch_id(p) in complete]
 
     def read(paths: list[str], schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
@@ -293,7 +295,7 @@ def _snapshot_batch(out_dir: str):
 
 
 def start_fetch_status_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                              max_files_per_trigger: int | None = 1):
+                              max_files_per_trigger: int | None = None):
     stream = read_landed(spark, source_dir, RESPONSES_SOURCE, max_files_per_trigger)
     return (
         hourly_counts(stream).writeStream.outputMode("complete")
@@ -397,7 +399,7 @@ def _upsert_batch(out_dir: str):
 
 
 def start_details_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                                max_files_per_trigger: int | None = 1):
+                                max_files_per_trigger: int | None = None):
     ship_package(spark)
     stream = read_landed(spark, source_dir, RESPONSES_SOURCE, max_files_per_trigger)
     # Copies of one landed response are dropped before the per-film state

@@ -48,3 +48,14 @@ def test_overlap_from_provider_sets_matches_pairwise(spark):
     )
     got = sorted(spark_rows(analytics.catalog_overlap(pairs)))
     assert_rows_close(got, [("a", "b", 2, 3, 2 / 3), ("a", "c", 1, 4, 0.25), ("b", "c", 1, 3, 1 / 3)])
+
+
+def test_ratings_keep_rows_apart_that_differ_in_nulls(spark):
+    from cinelake.plans.analytics import film_ratings
+    from cinelake.schemas import DETAILS
+
+    blank = {f.name: None for f in DETAILS}
+    rows = [blank | {"id": 1, "vote_average": 8.0, "budget": 5}, blank | {"id": 1, "vote_average": 8.0, "revenue": 5},
+            blank | {"id": 1, "vote_average": 2.0}]
+    details = spark.createDataFrame([tuple(r[f.name] for f in DETAILS) for r in rows], DETAILS)
+    assert film_ratings(details).first()["rating"] == 6.0

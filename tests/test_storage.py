@@ -35,7 +35,7 @@ def test_matches_reference_sql(spark, lake, name, sql):
 def test_csv_keeps_awkward_titles(spark, scratch):
     # Titles made up for the test: separators, quotes, line breaks, blanks.
     rows = [(1, 'a, "quoted" title', "8"), (2, "two\nlines", "8"), (3, "", "9"), (4, None, "9"),
-            (5, "  spaced  ", "9"), (6, "ação 映画", "21"), (7, "back\\slash", "21"), (8, "cr\r\nlf", "21")]
+            (5, "  spaced  ", "9"), (6, "ação 映画", "21"), (7, "back\\slash", "21"), (8, "cr\r\nlf", "21"), (9, "\\N", "21")]
     df = spark.createDataFrame(rows, LISTING_TYPED).repartition(3)
     back = storage.csv_roundtrip(df, os.path.join(scratch, "csv_awkward"), LISTING_TYPED)
     assert sorted(spark_rows(back), key=str) == sorted(rows, key=str)
@@ -105,3 +105,24 @@ def test_json_docs_parse_back_to_dimension_rows(spark, lake):
     dim = build_film_dimension(src.film_details, src.film_credits, src.award_nominations)
     assert_rows_close(spark_rows(parsed), spark_rows(dim))
     assert docs.where(~F.col("doc").contains('"qtd_oscar":')).count() == 0
+
+
+def test_publishing_replaces_rows_and_schema(spark, scratch):
+    root = os.path.join(scratch, "replaced")
+    publish_table(spark.createDataFrame([(1, "a")], "id int, name string"), "replaced", root)
+    publish_table(spark.createDataFrame([(1, 2.5, True)], "id int, score double, extra boolean"), "replaced", root)
+    assert spark_rows(spark.table("replaced").select("score", "extra")) == [(2.5, True)]
+    publish_table(spark.createDataFrame([(7,)], "id int"), "replaced", root, "json")
+    assert [r["id"] for r in spark.table("replaced").collect()] == [7]
+
+
+def test_failed_check_leaves_the_old_table(spark, scratch):
+    root = os.path.join(scratch, "verified")
+    publish_table(spark.createDataFrame([(1,)], "id int"), "verified", root)
+
+    def refuse(written):
+        raise RuntimeError(f"{written.count()} rows")
+
+    with pytest.raises(RuntimeError, match="2 rows"):
+        publish_table(spark.createDataFrame([(2,), (3,)], "id int"), "verified", root, verify=refuse)
+    assert spark_rows(spark.table("verified")) == [(1,)]

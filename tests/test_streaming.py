@@ -109,3 +109,26 @@ def test_hourly_counts_include_late_rows_once(spark, scratch):
     got = sorted(spark_rows(ingest.fetch_status_hourly(spark, source, out, ckpt)))
     h10, h11, h12 = (dt.datetime(2026, 5, 1, h) for h in (10, 11, 12))
     assert got == sorted([("details", h10, h11, 200, 1), ("details", h11, h12, 429, 1), ("credits", h10, h11, 200, 1)])
+
+
+def test_listing_stopped_between_writes_loses_no_rows(spark, scratch):
+    out = os.path.join(scratch, "stopped_listing")
+    batch = spark.createDataFrame([(1, 1, "BR", "8", 1, "u", _at(0), 200, _page(1, [10, 11]))], PAGES)
+    write, written = ingest.write_batch_once, []
+
+    def stop_after_one(df, root, batch_id):
+        if "versions" in root:
+            raise KeyboardInterrupt
+        written.append(root)
+        write(df, root, batch_id)
+
+    ingest.write_batch_once = stop_after_one
+    try:
+        ingest._listing_batch(out)(batch, 0)
+    except KeyboardInterrupt:
+        pass
+    finally:
+        ingest.write_batch_once = write
+    assert written and ingest.current_listing(spark, out).count() == 0
+    ingest._listing_batch(out)(batch, 0)
+    assert ingest.current_listing(spark, out).count() == 2
