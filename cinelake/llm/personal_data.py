@@ -76,19 +76,22 @@ def learn_contexts(occurrences: DataFrame, rounds: int = 2, seeds: int = 5, trus
 
     ``occurrences``: rows (value, kind or null, contexts).  A context's trust in
     a kind is the share of its occurrences that are of this kind; it needs at
-    least ``seeds`` different values.  A value takes the kind of its most
-    trusted context if that reaches ``trust``.  Returns (value, kind).
+    least ``seeds`` different values.  A value takes a kind if the trust of all its
+    contexts in it, those without trust counted as 0, is ``trust`` on average.  Returns (value, kind).
     """
     beside = occurrences.select("value", "kind", F.explode("contexts").alias("context"))
     totals = beside.groupBy("context").agg(F.count("*").alias("total"))
     known = beside.where(F.col("kind").isNotNull()).select("context", "kind", "value")
     unknown = beside.where(F.col("kind").isNull()).select("context", "value")
+    places = unknown.groupBy("value").agg(F.count("*").alias("places"))
     found = None
     for _ in range(rounds):
         trusted = known.groupBy("context", "kind").agg(F.count("*").alias("n"), F.approx_count_distinct("value").alias("values"))
         trusted = trusted.where(F.col("values") >= seeds).join(totals, "context").select(
             "context", "kind", (F.col("n") / F.col("total")).alias("trust")).where(F.col("trust") >= trust)
-        found = store(unknown.join(trusted, "context").groupBy("value").agg(F.max(F.struct("trust", "kind"))["kind"].alias("kind")))
+        scored = unknown.join(trusted, "context").groupBy("value", "kind").agg(F.sum("trust").alias("score")).join(places, "value")
+        found = store(scored.where(F.col("score") >= trust * F.col("places")).groupBy("value").agg(
+            F.max(F.struct("score", "kind"))["kind"].alias("kind")))
         known = known.unionByName(unknown.join(found, "value").select("context", "kind", "value"))
     return found
 
