@@ -20,12 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.storage import size_checked, store
-from cinelake.llm.words import NOT_SPACE, find_words, mix, text_buffer, windows, words_per_text
+from cinelake.llm.words import NOT_SPACE, find_words, mix, text_runs, windows, words_per_text
 from cinelake.session import ship_package
 
 SKETCH_BITS = 2048
-#: Sets to compare are broadcast up to this size, else shuffled.
-BROADCAST_BYTES = 24 << 20
 
 
 def most_apart(a, b, percent: int):
@@ -41,8 +39,9 @@ def _blocks(n: int, percent: int) -> int:
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's blocks, for its size band and, near the edge, the one below.
 
-    Empty blocks agree in unrelated sets.  They are left out when a linked set
-    must also agree in one that is not empty.
+    Sets that differ in at most d shingles agree in one of the first d + 1 filled
+    blocks of either, so later ones are left out.  So are empty blocks, which
+    agree in unrelated sets, unless too few are filled.
     """
     n, keys = len(shingles), []
     for k in sorted({_blocks(n, percent), _blocks(-(-n * percent // 100), percent)}):
@@ -52,7 +51,7 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         value = np.zeros(k, np.uint64)
         value[filled] = np.bitwise_xor.reduceat(mix(shingles)[order], first)
         apart = min(k - 1, most_apart(n, n * 100 // percent, percent))
-        at = filled if len(filled) > apart else np.arange(k)
+        at = filled[:apart + 1] if len(filled) > apart else np.arange(k)
         keys.append(mix(value[at] + mix(at.astype(np.uint64) + np.uint64(k))))
     return np.concatenate(keys)
 
@@ -64,12 +63,12 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, sorted."""
-    data, offsets = text_buffer(column)
-    starts, _, hashes = find_words(data, offsets, NOT_SPACE)
-    shingles, bounds = windows(hashes, words_per_text(starts, offsets), size)
-    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        part = np.sort(shingles[a:b])
-        yield part[np.concatenate([[True], part[1:] != part[:-1]])] if len(part) else part
+    for data, offsets in text_runs(column):
+        starts, _, hashes = find_words(data, offsets, NOT_SPACE)
+        shingles, bounds = windows(hashes, words_per_text(starts, offsets), size)
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            part = np.sort(shingles[a:b])
+            yield part[np.concatenate([[True], part[1:] != part[:-1]])] if len(part) else part
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -78,14 +77,16 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def _signatures(size: int, percent: int):
+    """Size, id, sketch and block keys of each text's set; of equal sets in one batch only the first gets keys."""
     @F.arrow_udf("struct<n:bigint,node:bigint,sketch:binary,keys:array<bigint>>")
     def sign(column: pa.Array) -> pa.Array:
-        n, node, sketch, keys = [], [], [], []
+        n, node, sketch, keys, seen = [], [], [], [], {None}
         for x in shingle_sets(column, size):
             n.append(len(x))
             node.append(set_id(x) if len(x) else None)
             sketch.append(parity_sketch(x) if len(x) else None)
-            keys.append(block_keys(x, percent).view(np.int64) if len(x) else None)
+            keys.append(None if node[-1] in seen else block_keys(x, percent).view(np.int64))
+            seen.add(node[-1])
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(sketch, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
             ["n", "node", "sketch", "keys"])
@@ -172,8 +173,6 @@ def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, per
     ids = store(signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
     sets = docs.join(size_checked(ids), "doc_id", "left_semi").select(_whole_sets(size)("text").alias("s")).select("s.*").dropDuplicates(["node"])
     sets = store(sets)
-    if (sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
-        sets = F.broadcast(sets)
 
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -201,11 +200,10 @@ def find_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     ship_package(spark)
     docs = docs.select("doc_id", "text")
     signed = store(docs.select("doc_id", _signatures(size, percent)("text").alias("s")).select("doc_id", "s.*"))
-    sets = signed.where("n > 0").groupBy("node").agg(F.first("keys").alias("keys"))
     same = Window.partitionBy("key")
-    shared = sets.select("node", F.explode("keys").alias("key")).withColumns(
+    shared = signed.select("node", F.explode("keys").alias("key")).withColumns(
         {"low": F.min("node").over(same), "high": F.max("node").over(same)})
-    shared = store(shared.where("low < high").select("key", "node", "low"))
+    shared = store(shared.where("low < high").select("key", "node", "low").distinct())
     facts = store(signed.where("n > 0").join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.first("n").alias("n"), F.first("sketch").alias("sketch")))
 

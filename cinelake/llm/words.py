@@ -9,6 +9,8 @@ word, so that memory stays bounded however long one text is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -55,6 +57,15 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``text_buffer`` of runs of whole rows, about ``CUT_BYTES`` each or one longer text."""
+    data, offsets = text_buffer(column)
+    inner = np.searchsorted(offsets, np.arange(CUT_BYTES, len(data), CUT_BYTES))
+    edges = np.unique([0, *inner, len(offsets) - 1])
+    for lo, hi in zip(edges[:-1], edges[1:], strict=True):
+        yield data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
+
+
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, 0 to at least n."""
     size = max(CUT_BYTES + 4096, n + 1)

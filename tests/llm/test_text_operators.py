@@ -13,7 +13,8 @@ import pyarrow as pa
 import pytest
 
 from cinelake.llm import chat, html_text, language, personal_data, quality, secrets
-from cinelake.llm.words import NOT_SPACE, find_words, text_buffer, words_per_text
+from cinelake.llm import words
+from cinelake.llm.words import NOT_SPACE, find_words, text_buffer, text_runs, words_per_text
 
 ODD = [None, "", "   \n ", "one", "é Ü 映画  x", "a b c d e f g h a b c d e f g h\nline\nline\n", "x" * 200_000, "the of and " * 3000]
 
@@ -105,3 +106,11 @@ def test_chat_turns_read_back(text):
     assert chat.read_turn(turn["formatted"]) == ("assistant", text + "<|image_0|>")
     assert turn["formatted"].count("<|") == 3 and turn["attachments"] == [{"kind": "image", "ref": "i", "tokens": 512}]
     assert chat.unescape(turn["formatted"][turn["loss_start"]:turn["loss_end"]]) == text + "<|image_0|>"
+
+
+def test_text_runs_cover_every_row_once(monkeypatch):
+    monkeypatch.setattr(words, "CUT_BYTES", 8)
+    texts = ["", "ab", None, "a text longer than a run", "", "cd", "efghij", "k", ""]
+    for rows in (texts, texts[:1], [], ["x" * 30]):
+        found = [bytes(d[a:b]).decode() for d, at in text_runs(pa.array(rows, pa.string())) for a, b in zip(at[:-1], at[1:])]
+        assert found == [t or "" for t in rows]
