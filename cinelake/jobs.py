@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import analytics, approx, films, listing, models, network, refresh, storage, text
+from cinelake.plans import analytics, approx, films, listing, market, models, network, refresh, storage, text
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,6 +23,11 @@ JOBS: dict[str, Job] = {
     "provider_dimension": films.provider_dimension,
     "stage_row_audit": films.stage_row_audit,
     "details_profile": films.details_profile,
+    # prices, subscriptions and award links
+    "provider_price_history": market.provider_price_history,
+    "crawl_price_per_film": market.crawl_price_per_film,
+    "subscription_order": market.subscription_order,
+    "award_film_links": market.award_film_links,
     # listing
     "listing_typed": listing.listing_typed,
     "listing_work_list": listing.listing_work_list,

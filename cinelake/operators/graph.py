@@ -11,6 +11,8 @@ is materialised once, so rounds do not re-read and re-explode the credits.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,7 @@ def cast_edges(credits: DataFrame) -> DataFrame:
     )
 
 
-def bipartite_components(edges: DataFrame, left: str = "film_id", right: str = "person_id",
-                         max_rounds: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str = "film_id", right: str = "person_id") -> DataFrame:
     """Connected components of the left vertices: (left, component_id).
 
     ``component_id`` is the smallest left id in the component.  Labels flow
@@ -37,7 +38,7 @@ def bipartite_components(edges: DataFrame, left: str = "film_id", right: str = "
     """
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.select(left).distinct().withColumn("label", F.col(left)))
-    for _ in range(max_rounds):
+    while True:
         right_labels = edges.join(labels, on=left).groupBy(right).agg(F.min("label").alias("label"))
         proposed = edges.join(right_labels, on=right).groupBy(left).agg(F.min("label").alias("proposed"))
         stepped = labels.join(proposed, on=left, how="left").select(
@@ -55,11 +56,9 @@ def bipartite_components(edges: DataFrame, left: str = "film_id", right: str = "
         if updated.where("changed").limit(1).count() == 0:
             return updated.select(left, F.col("label").alias("component_id"))
         labels = updated.select(left, "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def bipartite_hops(edges: DataFrame, source, left: str = "film_id", right: str = "person_id",
-                   max_rounds: int = 1000) -> DataFrame:
+def bipartite_hops(edges: DataFrame, source, left: str = "film_id", right: str = "person_id") -> DataFrame:
     """Shortest co-membership distance of every right vertex from ``source``.
 
     One hop is right -> left -> right (two persons in one film's cast).
@@ -71,7 +70,7 @@ def bipartite_hops(edges: DataFrame, source, left: str = "film_id", right: str =
     visited = cut_lineage(spark.createDataFrame([(source, 0)], f"{right} bigint, hops int"))
     seen_left = cut_lineage(spark.createDataFrame([], f"{left} bigint"))
     frontier = visited
-    for hop in range(1, max_rounds + 1):
+    for hop in itertools.count(1):
         reached_left = (
             frontier.select(right).join(edges, on=right).select(left).distinct()
             .join(seen_left, on=left, how="left_anti")
@@ -88,4 +87,3 @@ def bipartite_hops(edges: DataFrame, source, left: str = "film_id", right: str =
             return visited
         visited = cut_lineage(visited.unionByName(new))
         frontier = new
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")

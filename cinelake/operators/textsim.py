@@ -36,7 +36,7 @@ def shingle_hashes(text: Column, size: int = 3) -> Column:
     words = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: F.length(w) > 0)
     grams = words
     for shift in range(1, size):
-        grams = F.zip_with(grams, F.slice(words, shift + 1, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+        grams = F.zip_with(grams, F.slice(words, F.lit(shift + 1), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
     hashes = F.transform(F.filter(grams, lambda g: g.isNotNull()), lambda g: F.xxhash64(g))
     return F.when(F.size(words) >= size, F.array_distinct(hashes))
 

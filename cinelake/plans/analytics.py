@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.columns import first_match, is_director, is_lead, year_of_date_text
+from cinelake.functions.columns import first_match, is_director, is_lead, unicode_trim, year_of_date_text
 from cinelake.operators.ranking import global_rank, top_k, top_k_per_group
 from cinelake.plans.films import build_film_dimension, clean_details
 from cinelake.plans.listing import film_provider_pairs
@@ -50,11 +50,6 @@ def _cast_appearances(credits: DataFrame) -> DataFrame:
     )
 
 
-def unicode_trim(c: Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
 # --- provider reports --------------------------------------------------------
 
 def genres_per_film(spark: SparkSession, lake: str) -> DataFrame:
@@ -138,7 +133,7 @@ def catalog_overlap(pairs: DataFrame) -> DataFrame:
     weights = sets.where(F.size("ps") >= 2).groupBy("ps").agg(F.count(F.lit(1)).alias("w"))
     pair_weights = (
         weights.select("w", F.posexplode("ps").alias("i", "provider_a"), "ps")
-        .select("w", "provider_a", F.explode(F.slice("ps", F.col("i") + 2, F.lit(1_000_000))).alias("provider_b"))
+        .select("w", "provider_a", F.explode(F.slice("ps", F.col("i") + 2, F.size("ps"))).alias("provider_b"))
     )
     shared = pair_weights.groupBy("provider_a", "provider_b").agg(F.sum("w").alias("shared"))
     sizes = pairs.groupBy("provider_id").agg(F.count(F.lit(1)).alias("n"))
@@ -161,9 +156,7 @@ def film_provider_bridge(spark: SparkSession, lake: str, warehouse: str | None =
     """Publish which cleaned films each provider carries (``d_filme_streaming``)."""
     root = warehouse or warehouse_dir(spark)
     src = Lake(spark, lake)
-    films = clean_details(src.film_details, ["id", "original_title", "imdb_id"]).select(
-        F.col("id_filme").alias("film_id")
-    ).distinct()
+    films = src.film_details.where(F.col("imdb_id").isNotNull()).select(F.col("id").alias("film_id")).distinct()
     kept = film_provider_pairs(src.listing_raw).join(films, on="film_id", how="left_semi")
     bridge = kept.join(
         _providers(src).withColumnRenamed("id_streaming", "provider_id"), on="provider_id", how="left"
@@ -184,7 +177,8 @@ def director_filmography(spark: SparkSession, lake: str) -> DataFrame:
     directed = src.film_credits.select(
         F.col("id").alias("id_filme"), director["id"].alias("diretor_id"), director["name"].alias("name")
     ).where(F.col("diretor_id").isNotNull())
-    dim = build_film_dimension(src.film_details, src.film_credits, src.award_nominations).select(
+    details = src.film_details.withColumn("overview", F.lit(None).cast("string"))  # synopses are not read
+    dim = build_film_dimension(details, src.film_credits, src.award_nominations).select(
         "id_filme", "nota", "qtd_oscar"
     )
     stats = directed.join(dim, on="id_filme", how="left").groupBy("diretor_id").agg(
@@ -276,7 +270,7 @@ def title_collisions(spark: SparkSession, lake: str) -> DataFrame:
 def duplicate_details_report(spark: SparkSession, lake: str) -> DataFrame:
     """Film ids stored more than once, and how their copies differ."""
     details = Lake(spark, lake).film_details
-    row = F.struct(*[F.col(c) for c in DETAILS_COLUMNS])
+    row = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in DETAILS_COLUMNS]), {"ignoreNullFields": "false"}))
     agg = details.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("original_title").alias("n_titles"),

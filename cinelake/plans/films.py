@@ -37,7 +37,7 @@ from cinelake.schemas import (
     FILM_DIMENSION_COLUMNS,
     PROVIDERS,
 )
-from cinelake.session import warehouse_dir
+from cinelake.session import cut_lineage, warehouse_dir
 from cinelake.sources.lake import Lake
 from cinelake.sources.readers import inline_table
 from cinelake.sources.sinks import publish_table
@@ -186,7 +186,9 @@ def stage_counts(details: DataFrame, credits: DataFrame, awards: DataFrame) -> D
             F.struct(F.lit("renamed").alias("stage"), F.col("imdb_filtered").cast("bigint").alias("n")),
         ))
     )
-    enriched = build_film_dimension(details, credits, awards).agg(
+    # Stored with all its columns but the synopses, as Spark leaves joins out of a mere count.
+    dimension = cut_lineage(build_film_dimension(details.withColumn("overview", F.lit(None).cast("string")), credits, awards))
+    enriched = dimension.agg(
         F.lit("enriched").alias("stage"), F.count(F.lit(1)).cast("bigint").alias("n")
     )
     return early.unionByName(enriched)

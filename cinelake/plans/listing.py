@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.columns import digits_to_long, fill_template
+from cinelake.functions.columns import digits_to_long, fill_template, unicode_trim
 from cinelake.operators.relational import latest_per_key, latest_where
 from cinelake.schemas import CATALOG_PAGE
 from cinelake.session import warehouse_dir
@@ -255,10 +255,10 @@ def title_drift(listing_raw: DataFrame, details: DataFrame) -> DataFrame:
     )
     stored = details.where(F.col("original_title").isNotNull()).groupBy(F.col("id").alias("film_id")).agg(
         F.array_sort(F.collect_set("original_title")).alias("stored_titles"),
-        F.array_sort(F.collect_set(F.lower(F.trim(F.col("original_title"))))).alias("_keys"),
+        F.array_sort(F.collect_set(F.lower(unicode_trim(F.col("original_title"))))).alias("_keys"),
     )
     joined = listed.join(stored, on="film_id", how="inner")
-    return joined.where(~F.array_contains("_keys", F.lower(F.trim(F.col("title"))))).select(
+    return joined.where(~F.array_contains("_keys", F.lower(unicode_trim(F.col("title"))))).select(
         "film_id", "title", "n_rows", "stored_titles"
     )
 
@@ -515,11 +515,11 @@ LISTING_TITLE_DRIFT_SQL = f"""
 WITH listed AS (SELECT film_id, title, count(*) AS n_rows FROM ({LISTING_TYPED_SQL})
                 WHERE title IS NOT NULL GROUP BY ALL),
 stored AS (SELECT id AS film_id, list_sort(list(DISTINCT original_title)) AS stored_titles,
-                  list(DISTINCT lower(trim(original_title))) AS keys
+                  list(DISTINCT lower(regexp_replace(original_title, '^\\s+|\\s+$', '', 'g'))) AS keys
            FROM film_details WHERE original_title IS NOT NULL GROUP BY id)
 SELECT film_id, title, n_rows, stored_titles
 FROM listed JOIN stored USING (film_id)
-WHERE NOT list_contains(keys, lower(trim(title)))
+WHERE NOT list_contains(keys, lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')))
 """
 
 STORED_LISTING_RECONCILE_SQL = f"""

@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.columns import year_of_date_text
 from cinelake.plans.films import clean_details
-from cinelake.session import run_folder
+from cinelake.session import cut_lineage, run_folder, warehouse_dir
 from cinelake.sources.lake import Lake
+from cinelake.sources.sinks import publish_table
 
 HOLDOUT_MOD = 5
 
@@ -47,11 +48,18 @@ def is_holdout(film_id: str) -> F.Column:
 
 
 def save_model(model: PipelineModel, spark: SparkSession, name: str) -> str:
+    """Save a new version of a model and record it as the latest; ``load_model`` finds it by name."""
     path = posixpath.join(run_folder(spark, "models"), name)
     model.write().save(path)
+    publish_table(spark.createDataFrame([(path,)], "path string"), f"model_{name}", warehouse_dir(spark))
     return path
 
 
+def load_model(spark: SparkSession, name: str) -> PipelineModel:
+    """The latest saved version of a model."""
+    return PipelineModel.load(spark.table(f"model_{name}").first()["path"])
+
+
 # --- rating regression -------------------------------------------------------
 
 def rating_features(clean: DataFrame) -> DataFrame:
@@ -89,8 +97,9 @@ def rating_pipeline() -> Pipeline:
 
 def vote_average_regression(spark: SparkSession, lake: str) -> DataFrame:
     """Predicted vote_average for held-out cleaned films."""
-    clean = clean_details(Lake(spark, lake).film_details).where(F.col("nota").isNotNull())
-    rows = rating_features(clean)
+    columns = ["id", "original_title", "imdb_id", "genres", "release_date", "runtime", "vote_average"]
+    clean = clean_details(Lake(spark, lake).film_details, columns).where(F.col("nota").isNotNull())
+    rows = cut_lineage(rating_features(clean))  # each stage reads them again
     model = rating_pipeline().fit(rows.where(~is_holdout("id_filme")))
     save_model(model, spark, "vote_average_regression")
     scored = model.transform(rows.where(is_holdout("id_filme")))
@@ -116,6 +125,7 @@ def primary_genre_from_overview(spark: SparkSession, lake: str) -> DataFrame:
     rows = clean.where(
         (F.length("sinopse") > 0) & (F.size("genres") > 0)
     ).select("id_filme", "nome_filme", "sinopse", F.get("genres", 0)["name"].alias("label_name"))
+    rows = cut_lineage(rows)
     model = genre_pipeline().fit(rows.where(~is_holdout("id_filme") & F.col("label_name").isNotNull()))
     save_model(model, spark, "primary_genre_from_overview")
     labels = model.stages[0].labels
@@ -172,6 +182,7 @@ def award_win_model(spark: SparkSession, lake: str) -> DataFrame:
         F.coalesce("rating", F.lit(0.0)).alias("rating"),
         F.log1p(F.greatest(F.coalesce("popularity", F.lit(0.0)), F.lit(0.0))).alias("log_popularity"),
     )
+    rows = cut_lineage(rows)
     model = award_pipeline().fit(rows.where(~is_holdout("film_id")))
     save_model(model, spark, "award_win_model")
     scored = model.transform(rows.where(is_holdout("film_id")))

@@ -32,10 +32,9 @@ from cinelake.sources.sinks import (
 
 # --- building blocks ---------------------------------------------------------
 
-def write_json_per_provider(df: DataFrame, path: str, key: str = "provider_id", salts: int = 8,
-                            mode: str = "errorifexists") -> None:
+def write_json_per_provider(df: DataFrame, path: str, key: str = "provider_id", mode: str = "errorifexists") -> None:
     """JSON Lines with one sub-folder per provider; the provider id stays in the data."""
-    sink_json_per_key(df, key, path, mode=mode, salts=salts)
+    sink_json_per_key(df, key, path, mode=mode)
 
 
 def read_json_recursive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -95,7 +94,7 @@ def landed_text_roundtrip(spark: SparkSession, lake: str) -> DataFrame:
     bodies = pages.dropDuplicates(["response_id"]).where(F.col("body").isNotNull())
     path = run_folder(spark, "landed_pages")
     sink_raw(bodies, "body", path, mode="overwrite")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def providers_json_export(spark: SparkSession, lake: str, overwrite: bool = False) -> DataFrame:

@@ -59,21 +59,16 @@ def sink_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
-def sink_json_per_key(df: DataFrame, key: str, path: str, mode: str = "errorifexists",
-                      salts: int = 8) -> None:
+def sink_json_per_key(df: DataFrame, key: str, path: str, mode: str = "errorifexists") -> None:
     """Write JSON Lines with one sub-folder per key value.
 
     ``partitionBy`` moves the partition column out of the files, so the
     folder is keyed on a copy and the key itself stays inside every record.
-    Rows are clustered by key and a salt, so a key holding a third of all
-    rows is written by ``salts`` tasks, and each folder gets at most
-    ``salts`` files per write.
+    Rows are clustered by key, and adaptive execution splits a large key by
+    size, so the number of writing tasks follows the data.
     """
     part_col = f"_{key}_part"
-    salted = df.withColumn(part_col, F.col(key)).withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
-    )
-    (salted.repartition(part_col, "_salt").drop("_salt")
+    (df.withColumn(part_col, F.col(key)).hint("rebalance", part_col)
        .write.mode(mode).option("ignoreNullFields", "false")
        .partitionBy(part_col).json(path))
 

@@ -17,27 +17,24 @@ first committed attempt of every batch.
   counted in one-hour event-time windows with no watermark: a response
   landing days late still counts in its fetch hour.
 * ``details_stream_upsert``: refreshed details applied to the stored
-  details.  ``applyInPandasWithState`` keeps the newest (fetched_at,
-  response_id) per film and emits a document only when it is newer, so
-  a late response with an older fetch time never overrides.
+  details.  Each batch logs its newest response per film; the current
+  details take the newest by (fetched_at, response_id) over all batches,
+  so a late response with an older fetch time never overrides.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cinelake.operators.relational import latest_per_key
+from cinelake.operators.relational import latest_per_key, latest_where
 from cinelake.plans.listing import PAGE_KEY, choose_pages, listing_rows, parsed_pages, quarantine_of
 from cinelake.plans.refresh import upsert_details, usable_flag
 from cinelake.schemas import DETAILS, DETAILS_COLUMNS
-from cinelake.session import run_id, ship_package, warehouse_dir
+from cinelake.session import run_id, warehouse_dir
 from cinelake.sources.sinks import list_subfolders, path_exists, publish_table
 
 PAGES_SOURCE = T.StructType([
@@ -323,52 +320,6 @@ def fetch_status_hourly(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 # --- streamed details upsert -------------------------------------------------
 
-UPSERT_IN = ["film_id", "response_id", "fetched_at", "status", "usable", "url", "body"]
-UPSERT_OUT = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("film_id", T.LongType()),
-    T.StructField("response_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("body", T.StringType()),
-])
-NEWEST_STATE = T.StructType([
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("response_id", T.LongType()),
-])
-
-
-def _keep_newest(key, batches: Iterator[pd.DataFrame], state):
-    """Per film: pass unusable responses to quarantine; emit a newer winner."""
-    frames = list(batches)
-    rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=UPSERT_IN)
-    bad = rows[~rows["usable"].astype(bool)]
-    out = []
-    if len(bad):
-        q = bad.drop_duplicates("response_id")
-        out.append(pd.DataFrame({
-            "kind": "quarantine", "film_id": q["film_id"], "response_id": q["response_id"],
-            "fetched_at": q["fetched_at"], "status": q["status"], "url": q["url"], "body": None,
-        }))
-    good = rows[rows["usable"].astype(bool)].sort_values(["fetched_at", "response_id"])
-    if len(good):
-        best = good.iloc[-1]
-        newer = True
-        if state.exists:
-            seen_at, seen_id = state.get
-            newer = (pd.Timestamp(best["fetched_at"]), int(best["response_id"])) > (pd.Timestamp(seen_at), int(seen_id))
-        if newer:
-            state.update((pd.Timestamp(best["fetched_at"]).to_pydatetime(), int(best["response_id"])))
-            out.append(pd.DataFrame([{
-                "kind": "winner", "film_id": best["film_id"], "response_id": best["response_id"],
-                "fetched_at": best["fetched_at"], "status": best["status"], "url": best["url"],
-                "body": best["body"],
-            }]))
-    if out:
-        yield pd.concat(out, ignore_index=True)
-
-
 UPSERT_LOG = T.StructType([
     T.StructField("film_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),
@@ -387,32 +338,24 @@ FETCH_QUARANTINE = T.StructType([
 
 def _upsert_batch(out_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        winners = batch.where(F.col("kind") == "winner").select(
-            "film_id", "fetched_at", "response_id", F.from_json("body", DETAILS).alias("doc")
-        ).select("film_id", "fetched_at", "response_id", "doc.*")
-        write_batch_once(winners, posixpath.join(out_dir, "log"), batch_id)
-        bad = batch.where(F.col("kind") == "quarantine").select(*FETCH_QUARANTINE.fieldNames())
-        write_batch_once(bad, posixpath.join(out_dir, "quarantine"), batch_id)
-        batch.unpersist()
+        details = batch.where(F.col("endpoint") == "details").withColumn("usable", usable_flag()).persist()
+        newest = latest_where(details, ["film_id"], ["fetched_at", "response_id"], F.col("usable"),
+                              ["fetched_at", "response_id", "body"])
+        winners = newest.select("film_id", "fetched_at", "response_id", F.from_json("body", DETAILS).alias("doc"))
+        bad = details.where(~F.coalesce("usable", F.lit(False))).dropDuplicates(["response_id"])
+        write_batch_once(bad.select(*FETCH_QUARANTINE.fieldNames()), posixpath.join(out_dir, "quarantine"), batch_id)
+        write_batch_once(winners.select("film_id", "fetched_at", "response_id", "doc.*"),
+                         posixpath.join(out_dir, "log"), batch_id)
+        details.unpersist()
     return apply
 
 
 def start_details_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                                 max_files_per_trigger: int | None = None):
-    ship_package(spark)
+    """Start logging each batch's newest usable response per film; processes what is available, then stops."""
     stream = read_landed(spark, source_dir, RESPONSES_SOURCE, max_files_per_trigger)
-    # Copies of one landed response are dropped before the per-film state
-    # function, which then sees only distinct responses of a film.
-    details = stream.where(F.col("endpoint") == "details").dropDuplicates(["response_id"]).select(
-        "film_id", "response_id", "fetched_at", "status", usable_flag().alias("usable"), "url", "body"
-    )
-    newest = details.groupBy("film_id").applyInPandasWithState(
-        _keep_newest, UPSERT_OUT, NEWEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
     return (
-        newest.writeStream.outputMode("append")
-        .foreachBatch(_upsert_batch(out_dir))
+        stream.writeStream.foreachBatch(_upsert_batch(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

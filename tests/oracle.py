@@ -51,7 +51,7 @@ def _close(a, b) -> bool:
 def duckdb_rows(lake: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in LANDED_TABLES:
+    for name in (*LANDED_TABLES, "provider_prices"):
         path = os.path.join(lake, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
