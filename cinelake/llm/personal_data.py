@@ -24,7 +24,7 @@ PATTERNS = {
 }
 #: Words with a digit that may turn out to be identifiers.
 IDENTIFIER = r"(?<![^\s,;:\"'()\[\]])(?=[^\s0-9]{0,60}[0-9])[^\s,;:\"'()\[\]]{5,64}+(?![^\s,;:\"'()\[\]])"
-PART = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT = 40
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"

@@ -51,7 +51,7 @@ def test_quality_counts_match_plain_python(spark):
 def test_personal_data_by_pattern_matches_plain_patterns(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}",
              "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
-    texts = [*ODD, "a@b.c_d@e.f é x@y.zz@q.w", "1.2.3.4.5.6.7.8 256.1.1.1", "4111 1111 1111 1111 +1 (509) 555-6973 +12 3"]
+    texts = [*ODD, "a@b.c_d@e.f é x@y.zz@q.w", "1.2.3.4.5.6.7.8 256.1.1.1", "10.0.0.1 0.0.0.0 127.00.0.001 0.0.0.0256", "4111 1111 1111 1111 +1 (509) 555-6973 +12 3"]
     digits = lambda v: re.sub("[^0-9]", "", v)
     valid = {"email": lambda v: True, "ip": lambda v: all(int(x) < 256 for x in v.split(".")), "phone": lambda v: 8 <= len(digits(v)) <= 15,
              "card": lambda v: 16 <= len(digits(v)) <= 19 and sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits(v)))) % 10 == 0}
