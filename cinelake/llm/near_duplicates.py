@@ -187,7 +187,7 @@ def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, per
         similar("one", "other")).select("a", "b")
 
 
-def find_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
+def find_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Component of near duplicates of each document (doc_id, text).
 
     Returns doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id that
@@ -234,7 +234,7 @@ def find_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each component the document with the smallest doc_id stays.
 
     Rows that repeat both doc_id and text count once.  Rows without a doc_id stay.
@@ -249,5 +249,5 @@ def keep_one_of_each(docs: DataFrame, size: int = 4, percent: int = 85) -> DataF
 
 
 def document_duplicates(spark: SparkSession, lake: str) -> DataFrame:
-    """The near-duplicate component of every document."""
-    return find_duplicates(spark.read.parquet(f"{lake}/documents.parquet"))
+    """The near-duplicate component of every document, by runs of 4 words and 85 %."""
+    return find_duplicates(spark.read.parquet(f"{lake}/documents.parquet"), size=4, percent=85)

@@ -48,10 +48,16 @@ def test_near_duplicates_match_brute_force(spark, corpus):
             for j, b in enumerate(sets[:i]):
                 if a and b and 100 * len(a & b) >= 85 * len(a | b):
                     least[i] = least[j] = min(least[i], least[j])
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.find_duplicates(docs_of(spark, corpus)).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.find_duplicates(docs_of(spark, corpus), 4, 85).collect()}
     assert got == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_a_copy_with_a_fifth_more_words_is_not_kept(spark):
+    words = [f"w{i}" for i in range(1200)]
+    kept = near_duplicates.keep_one_of_each(docs_of(spark, [" ".join(words[:1000]), " ".join(words), " ".join(words[:700])]))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
 def test_contamination_matches_brute_force(spark, corpus):
     items = [(1, " ".join(corpus[0].split()[:14])), (2, "a b"), (3, None), (4, "not there at all")]
     windows = {}
