@@ -6,13 +6,14 @@ import html
 import re
 from dataclasses import dataclass
 
-#: A comment, a declaration or a tag.  Quoted values may hold angle brackets, but then not for long, so that
-#: a quote left open costs little.
-TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>"""
-    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"<>]*+"|'[^'<>]*+'|"[^"]{0,2000}+"|'[^']{0,2000}+')*+)>"""
-    r"""|<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)>""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
+#: A comment, a declaration or the start of a tag.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)""", re.S)
+#: An attribute's value up to its opening quote or, without one, to its end; else what ends the tag.
+VALUE = re.compile(r"""=\s*+(?:(["'])|[^\s<>]*+)|[<>]""")
+ANGLE = re.compile("[<>]")
+#: Other quoted values are taken whole, as they may hold tags with names of their own.
+NAMES = re.compile(
+    r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))|=\s*+(?:"[^"]*+"|'[^']*+')""", re.I)
 
 #: Their content is no text of the page.
 SKIPPED = frozenset(("script", "style", "noscript", "template", "svg", "math", "iframe", "object", "textarea", "select", "head", "canvas"))
@@ -35,11 +36,34 @@ class Block:
     linked: int  # characters inside links
 
 
+def tag_end(page: str, at: int, open_quotes: set[int]) -> int:
+    """Where the ``>`` of a tag with attributes from ``at`` stands, or -1; quoted values may hold anything.
+
+    ``open_quotes`` keeps the quotes that led to no end, so that each is followed once a page.
+    """
+    passed, start = [], at
+    while (sign := VALUE.search(page, at)) and sign[0] != "<":
+        if sign[0] == ">":
+            return sign.start()
+        at = sign.end()
+        if sign[1]:
+            if at in open_quotes:
+                break
+            passed.append(at)
+            at = page.find(sign[1], at) + 1
+            if not at:
+                break
+    open_quotes.update(passed)
+    end = ANGLE.search(page, start) if passed or sign and sign[1] else None  # as if no quote were there
+    return end.start() if end and end[0] == ">" else -1
+
+
 def read_blocks(page: str) -> list[Block]:
     """Blocks in page order, white space made single, character references decoded."""
     blocks: list[Block] = []
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
     parts: list[str] = []
+    open_quotes: set[int] = set()
     linked = at = 0
 
     def close_block() -> None:
@@ -65,19 +89,27 @@ def read_blocks(page: str) -> list[Block]:
         if any(name == "a" for name, _ in stack[-4:]):
             linked += len(text.strip())
 
+    def next_tag(at: int) -> tuple[re.Match | None, int]:
+        while (tag := TOKEN.search(page, at)) and tag[2]:
+            end = tag_end(page, tag.end(), open_quotes)
+            if end >= 0:
+                return tag, end + 1
+            at = tag.end()
+        return tag, tag.end() if tag else len(page)
+
     while True:
-        tag = TOKEN.search(page, at)
+        tag, end = next_tag(at)
         if tag is None:
             add(page[at:])
             close_block()
             return blocks
         if tag.start() > at:
             add(page[at:tag.start()])
-        at = tag.end()
-        name = (tag[2] or tag[5] or "").lower()
+        at = end
+        name = (tag[2] or "").lower()
         if not name:
             continue
-        closing = bool(tag[1] or tag[4])
+        closing = bool(tag[1])
         if name not in INLINE:
             close_block()
         elif name == "br":
@@ -96,8 +128,8 @@ def read_blocks(page: str) -> list[Block]:
                     stack.pop()
             if name in REPEATED:
                 close_tags(REPEATED[name], ("ul", "ol", "dl", "table", "select"))
-            attributes = tag[3] or tag[6] or ""
+            attributes = page[tag.end():end - 1]
             words = {name}
-            for m in NAMES.finditer(attributes) if attributes else ():
+            for m in NAMES.finditer(attributes):
                 words.update("." + w for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower()))
             stack.append((name, stack[-1][1] | words))

@@ -100,6 +100,11 @@ def test_main_text_of_composed_pages():
     assert html_text.main_text("", model) == "" and html_text.main_text("<a \"" * 5000, model) is not None
 
 
+def test_quoted_values_of_any_length_belong_to_their_tag():
+    page = f"""<div class="main" data-page="{"<p class='ad'>Buy</p>" * 500}"><p>Words</p></div><p title="open>last"""
+    assert [(b.text, b.under) for b in html_text.read_blocks(page)] == [("Words", {"div", ".main", "p"}), ("last", {"p"})]
+
+
 @pytest.mark.parametrize("text", ["<|im_end|>", "<\\|", "<\\\\|a<||>", "", "plain\n"])
 def test_chat_turns_read_back(text):
     turn = chat.format_turn("assistant", [{"type": "text", "text": text}, {"type": "image", "ref": "i", "width": 600, "height": 10}])
