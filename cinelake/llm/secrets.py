@@ -2,7 +2,8 @@
 
 A vocabulary learned from text covers words and names with few tokens, while
 random strings fall apart into tokens of one or two characters.  A long word
-with few characters a token is therefore a likely key or password.
+with few characters a token is therefore a likely key or password.  Letters of one
+case without digits or signs count as a word, however they are mixed.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def random_strings(text: str, encode, most_per_token: float = 2.0) -> list[Span]
     spans = []
     for m in CANDIDATE.finditer(text):
         word = m.group()
-        if KNOWN.fullmatch(word) or IDENTIFIER.fullmatch(word) or not any(c.isdigit() for c in word):
+        if KNOWN.fullmatch(word) or IDENTIFIER.fullmatch(word):
             continue
         if len(word) <= most_per_token * len(encode(word)):
             spans.append(("random", m.start(), m.end()))

@@ -78,6 +78,13 @@ def test_secrets_by_pattern_and_by_tokens(spark):
     assert rows[-1]["clean"].count("<secret>") == 2
 
 
+def test_random_letters_without_a_digit_are_secrets():
+    with open(secrets.vocabulary_path("byte_bpe_50k.tiktoken"), "rb") as file:
+        encode = secrets.load_encoding(file.read()).encode_ordinary
+    text = "key qXvTzKmPwRjLbNaQ in some/longPath/toReadFrom"  # the key is made up
+    assert secrets.random_strings(text, encode) == [("random", 4, 20)]
+
+
 def test_language_on_held_out_documents(spark, lake):
     docs = spark.read.parquet(f"{lake}/documents.parquet").select("doc_id", "lang")
     both = language.document_languages(spark, lake).join(docs, "doc_id").where("held_out").collect()
