@@ -22,8 +22,13 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Words with a digit that may turn out to be identifiers.
-IDENTIFIER = r"(?<![^\s,;:\"'()\[\]])(?=[^\s0-9]{0,60}[0-9])[^\s,;:\"'()\[\]]{5,64}+(?![^\s,;:\"'()\[\]])"
+#: What may turn out to be an identifier: up to eight groups of digits with spaces and brackets, or a word with a digit
+#: or a sign inside.  Both end before closing signs, and any text is read in one pass.
+IDENTIFIER = (
+    r"(?<![^\s,;:\"'(\[])(?:(?=[(\[]?[0-9][0-9()\[\]\x20./-]{3})[(\[]?[0-9]{2,}+(?:[)\]]?[\x20./-]?[(\[]?[0-9]{2,}+){0,7}+"
+    r"(?=[.!?()\[\]]*+(?:[\s,;:\"']|$))"
+    r"|(?=[^\s,;:\"'()\[\]])(?=[^\s,;:\"']*?(?:[0-9]|[^\s,;:\"'][(\[@_.+=/-][^\s,;:\"'().!?\[\]]))"
+    r"[^\s,;:\"'()\[\]][^\s,;:\"']{3,}[^\s,;:\"'()\[\].!?](?=[.!?()\[\]]*+(?:[\s,;:\"']|$)))")
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT = 40
 
@@ -74,25 +79,34 @@ def find_patterns(docs: DataFrame, patterns: dict[str, str], text: str = "text",
 def learn_contexts(occurrences: DataFrame, rounds: int = 2, seeds: int = 5, trust: float = 0.8) -> DataFrame:
     """Kinds of unknown identifiers, by the words around them.
 
-    ``occurrences``: rows (value, kind or null, contexts).  A context's trust in
-    a kind is the share of its occurrences that are of this kind; it needs at
-    least ``seeds`` different values.  A value takes a kind if the trust of all its
-    contexts in it, those without trust counted as 0, is ``trust`` on average.  Returns (value, kind).
+    ``occurrences``: rows (value, kind or null, before, after), the last two the
+    words beside it or empty.  The word before, the word after and the pair of
+    both are a context each.  A context's trust in a kind is the share of its
+    occurrences that are of this kind; it needs at least ``seeds`` different
+    values.  A word after must also have been seen with as many different words
+    before, as else the word before may be what tells.  A value takes a kind if one of the
+    three gives it ``trust`` on average over its occurrences.  Returns (value, kind).
     """
-    beside = occurrences.select("value", "kind", F.explode("contexts").alias("context"))
-    totals = beside.groupBy("context").agg(F.count("*").alias("total"))
-    known = beside.where(F.col("kind").isNotNull()).select("context", "kind", "value")
-    unknown = beside.where(F.col("kind").isNull()).select("context", "value")
-    places = unknown.groupBy("value").agg(F.count("*").alias("places"))
+    context = lambda side, word, other: F.struct(F.lit(side).alias("side"), word.alias("context"), other.alias("other"))
+    before, after = F.col("before"), F.col("after")
+    both = F.when((before != "") & (after != ""), F.concat_ws(" ", before, after)).otherwise("")
+    sides = F.array(context("before", before, F.lit("")), context("after", after, before), context("both", both, F.lit("")))
+    beside = occurrences.select("value", "kind", F.explode(F.filter(sides, lambda c: c["context"] != "")).alias("c")).select("value", "kind", "c.*")
+    on = ["side", "context"]
+    totals = beside.groupBy(on).agg(F.count("*").alias("total"))
+    known = beside.where(F.col("kind").isNotNull()).select(*on, "other", "kind", "value")
+    unknown = beside.where(F.col("kind").isNull()).select(*on, "other", "value")
+    places = occurrences.where(F.col("kind").isNull()).groupBy("value").agg(F.count("*").alias("places"))
     found = None
     for _ in range(rounds):
-        trusted = known.groupBy("context", "kind").agg(F.count("*").alias("n"), F.approx_count_distinct("value").alias("values"))
-        trusted = trusted.where(F.col("values") >= seeds).join(totals, "context").select(
-            "context", "kind", (F.col("n") / F.col("total")).alias("trust")).where(F.col("trust") >= trust)
-        scored = unknown.join(trusted, "context").groupBy("value", "kind").agg(F.sum("trust").alias("score")).join(places, "value")
+        trusted = known.groupBy(*on, "kind").agg(
+            F.count("*").alias("n"), F.approx_count_distinct("value").alias("values"), F.approx_count_distinct("other").alias("others"))
+        trusted = trusted.where((F.col("values") >= seeds) & ((F.col("side") != "after") | (F.col("others") >= seeds))).join(totals, on).select(
+            *on, "kind", (F.col("n") / F.col("total")).alias("trust")).where(F.col("trust") >= trust)
+        scored = unknown.join(trusted, on).groupBy("value", "kind", "side").agg(F.sum("trust").alias("score")).join(places, "value")
         found = store(scored.where(F.col("score") >= trust * F.col("places")).groupBy("value").agg(
             F.max(F.struct("score", "kind"))["kind"].alias("kind")))
-        known = known.unionByName(unknown.join(found, "value").select("context", "kind", "value"))
+        known = known.unionByName(unknown.join(found, "value").select(*on, "other", "kind", "value"))
     return found
 
 
@@ -112,17 +126,16 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = 2) ->
         start = F.greatest(s["start"] - CONTEXT, F.lit(0)).cast("int")
         before = F.substring(F.col(text), start + 1, s["start"].cast("int") - start)
         after = F.substring(F.col(text), s["end"].cast("int") + 1, F.lit(CONTEXT))
-        contexts = F.array(F.concat(F.lit("< "), word(before, r"([^\s]++)\s*$")), F.concat(F.lit("> "), word(after, r"^\s*([^\s]++)")))
         return F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             F.substring(F.col(text), s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int")).alias("value"),
-            F.filter(contexts, lambda c: F.length(c) > 2).alias("contexts"))
+            word(before, r"([^\s]++)\s*$").alias("before"), word(after, r"^\s*([^\s]++)").alias("after"))
 
     kept = store(found.withColumn("_seen", F.transform(spans, around)).withColumn(
         "_row", F.monotonically_increasing_id()).drop(text, "_others"))
     seen = kept.select("_row", F.explode("_seen").alias("s")).select("_row", "s.*").withColumn(
         "kind", F.when(F.col("kind") != "identifier", F.col("kind")))
-    kinds = learn_contexts(seen.select("value", "kind", "contexts"), rounds)
+    kinds = learn_contexts(seen.select("value", "kind", "before", "after"), rounds)
     more = seen.where(F.col("kind").isNull()).drop("kind").join(kinds, "value").groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("_more"))
     return kept.join(more, "_row", "left").withColumn(

@@ -67,6 +67,15 @@ def test_contexts_of_known_addresses_find_an_unknown_one(spark):
     assert not rows[13]["more_spans"] and rows[0]["extra"] == "kept"
 
 
+def test_one_trusted_word_is_enough_whatever_follows(spark):
+    after = ["now", "for", "if", "at", "or", "and"]
+    texts = [f"phone: +1 (509) 555-69{i} {after[i % 6]} mail: person{i}@mail.example {after[i % 5]}" for i in range(10, 40)]
+    new = ["phone: (509) 555-6973 whenever", "mail: jane(at)mail.example maybe", "mail: jane(at)home.example.", "see chapter(two) whenever"]
+    rows = personal_data.find_personal_data(frame(spark, texts + new)).orderBy("doc_id").collect()[-4:]
+    got = [[(s["kind"], t[s["start"]:s["end"]]) for s in r["more_spans"]] for r, t in zip(rows, new)]
+    assert got == [[("phone", "(509) 555-6973")], [("email", "jane(at)mail.example")], [("email", "jane(at)home.example")], []]
+
+
 def test_secrets_by_pattern_and_by_tokens(spark):
     text = 'id 550e8400-e29b-41d4-a716-446655440000 Token: "abcdef123" key qX7vT9zK2mPw4Rj8Lb3N and someLongIdentifierName2 there'
     vocabulary = secrets.vocabulary_path("byte_bpe_50k.tiktoken")
