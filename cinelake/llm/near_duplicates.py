@@ -196,6 +196,11 @@ def find_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shingle; one without words, or null, links with nothing.  Documents without
     a doc_id take part in links but never name a component.
     """
+    return _components(docs, size, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """As ``find_duplicates``, with each row's set id (``node``) and its component's least one (``label``)."""
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
@@ -231,21 +236,29 @@ def find_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rows = signed.select("doc_id", "n", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = rows.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "label", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "node", "label")
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each component the document with the smallest doc_id stays.
 
+    Different texts may share a doc_id: each is judged by its own component.
     Rows that repeat both doc_id and text count once.  Rows without a doc_id stay.
     """
-    found = store(find_duplicates(docs, size, percent))
+    found = store(_components(docs, size, percent))
     extra = store(found.where("component_id != doc_id").select("doc_id").distinct())
-    kept = docs.join(size_checked(extra), "doc_id", "left_anti")
-    if found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept.select(docs.columns)
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(kept.where("doc_id is null")).select(docs.columns)
+    shared = store(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if shared.isEmpty():
+        return docs.join(size_checked(extra), "doc_id", "left_anti").select(docs.columns)
+    shared = size_checked(shared)
+    kept = docs.join(shared, "doc_id", "left_anti").join(size_checked(extra), "doc_id", "left_anti").select(docs.columns)
+    several = docs.join(shared, "doc_id", "left_semi").withColumn("_set", _whole_sets(size)("text")).withColumn(
+        "_node", F.when(F.octet_length("_set.shingles") > 0, F.col("_set.node"))).drop("_set")
+    first = found.where("doc_id is not null and node is not null").groupBy("label").agg(
+        F.min(F.struct("doc_id", F.col("node").alias("_node"))).alias("s")).select("s.*")
+    worded = several.join(first, ["doc_id", "_node"], "left_semi").dropDuplicates(["doc_id", "_node"])
+    wordless = several.where("_node is null").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(worded.select(docs.columns)).unionByName(wordless.select(docs.columns))
 
 
 def document_duplicates(spark: SparkSession, lake: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_a_copy_with_a_fifth_more_words_is_not_kept(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(1, a), (2, a + " more"), (2, b), (2, b), (3, c), (3, c + " more"), (4, b), (5, ""), (5, None), (None, a)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 6 and {(1, a), (2, b), (5, ""), (5, None), (None, a)} < {tuple(r) for r in kept}
+    assert [r["doc_id"] for r in kept].count(3) == 1
+
+
 def test_contamination_matches_brute_force(spark, corpus):
     items = [(1, " ".join(corpus[0].split()[:14])), (2, "a b"), (3, None), (4, "not there at all")]
     windows = {}
