@@ -29,7 +29,8 @@ def line_hashes(docs: DataFrame, least: int) -> DataFrame:
     Lines are compared without blanks at either end and with A-Z in small letters.
     """
     folded = F.split(F.translate("text", ascii_uppercase, ascii_lowercase), "\n")
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.size(folded).alias("n_lines"), F.posexplode(folded).alias("line", "key"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.size(folded).alias("n_lines"), folded.alias("lines"))
+    lines = texts.select("doc_id", "text_id", "n_lines", F.posexplode_outer("lines").alias("line", "key"))
     lines = lines.withColumn("key", F.btrim("key", F.lit(BLANKS))).where(F.char_length("key") >= least)
     return lines.withColumns({"high": F.xxhash64("key"), "low": F.xxhash64(F.lit(1), "key")}).drop("key")
 
