@@ -82,6 +82,7 @@ def drop_repeated_lines(docs: DataFrame, least: int = 10) -> DataFrame:
     Columns of these names are replaced.  A null text stays null and counts as one empty line.
     """
     bitmaps = keep_bitmaps(docs, least).select(F.struct("doc_id", "text_id").alias("_document"), F.struct("keep", "n_dropped").alias("_lines"))
+    bitmaps = bitmaps.hint("shuffle_hash")  # hold the bitmaps while the texts stream past, instead of sorting texts
     rows = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_id"))).join(bitmaps, "_document", "left")
     return rows.withColumns({
         "n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(1)).cast("long"),
