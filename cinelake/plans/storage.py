@@ -18,11 +18,13 @@ from cinelake.session import run_folder, warehouse_dir
 from cinelake.sources.catalog import drop_table, register_table, repoint_table, table_exists
 from cinelake.sources.lake import LANDED_TABLES, Lake
 from cinelake.sources.sinks import (
+    CSV_READ_FIDELITY,
     compact_table,
     count_data_files,
     new_version_path,
     publish_table,
     read_csv_typed,
+    read_raw,
     sink_csv,
     sink_json,
     sink_json_per_key,
@@ -82,19 +84,29 @@ def csv_roundtrip(df: DataFrame, path: str, schema: T.StructType, mode: str = "e
     return read_csv_typed(df.sparkSession, path, schema)
 
 
-def listing_csv_roundtrip(spark: SparkSession, lake: str) -> DataFrame:
-    """Write the typed listing as CSV with a header, overwriting its folder, and read it back."""
-    folder = run_folder(spark, "listing_csv")
-    return csv_roundtrip(typed_listing(Lake(spark, lake).listing_raw), folder, LISTING_TYPED, mode="overwrite")
+def listing_csv_roundtrip(spark: SparkSession, lake: str, warehouse: str | None = None) -> DataFrame:
+    """Write the typed listing as CSV with a header and read it back.
+
+    Table ``listing_csv`` then names the new files in place of those of the last run.
+    """
+    path = new_version_path(warehouse or warehouse_dir(spark), "listing_csv")
+    rows = csv_roundtrip(typed_listing(Lake(spark, lake).listing_raw), path, LISTING_TYPED)
+    drop_table(spark, "listing_csv")
+    register_table(spark, "listing_csv", path, "csv", CSV_READ_FIDELITY | {"header": "true"})
+    return rows
 
 
-def landed_text_roundtrip(spark: SparkSession, lake: str) -> DataFrame:
-    """Land raw page bodies as text files, one per line, and read them back."""
+def landed_text_roundtrip(spark: SparkSession, lake: str, warehouse: str | None = None) -> DataFrame:
+    """Land raw page bodies as text files and read them back whole.
+
+    Table ``landed_pages`` then names the new files in place of those of the last run.
+    """
     pages = Lake(spark, lake).catalog_pages
     bodies = pages.dropDuplicates(["response_id"]).where(F.col("body").isNotNull())
-    path = run_folder(spark, "landed_pages")
-    sink_raw(bodies, "body", path, mode="overwrite")
-    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
+    path = new_version_path(warehouse or warehouse_dir(spark), "landed_pages")
+    sink_raw(bodies, "body", path)
+    repoint_table(spark, "landed_pages", path, "text")
+    return read_raw(spark, path, "line")
 
 
 def providers_json_export(spark: SparkSession, lake: str, overwrite: bool = False) -> DataFrame:

@@ -36,12 +36,26 @@ class SchemaMismatch(ValueError):
 
 
 def sink_raw(df: DataFrame, c: str, path: str, mode: str = "errorifexists") -> None:
-    """Land one text column unparsed, one value per line.
+    """Land one text column unparsed, one value per line; ``read_raw`` reads it back whole.
 
+    Inside a value a line feed is written as ``\\n`` and a backslash as two.
     ``mode="overwrite"`` replaces the folder; by default an existing folder
     is refused.
     """
-    df.select(F.col(c).cast("string").alias("value")).write.mode(mode).text(path)
+    value = F.col(c).cast("string")
+    for text, written in (("\\", "\\\\"), ("\n", "\\n")):
+        value = F.replace(value, F.lit(text), F.lit(written))
+    df.select(value.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
+
+
+def read_raw(spark: SparkSession, path: str, alias: str = "value") -> DataFrame:
+    """The values that ``sink_raw`` wrote, character for character."""
+    value = F.col("value")
+    # Written lines hold no line feed, so it can stand for a backslash until the two are swapped.
+    for written, text in (("\\\\", "\n"), ("\\n", "\\")):
+        value = F.replace(value, F.lit(written), F.lit(text))
+    value = F.when(F.contains("value", F.lit("\\")), F.translate(value, "\n\\", "\\\n")).otherwise(F.col("value"))
+    return spark.read.text(path, lineSep="\n").select(value.alias(alias))
 
 
 def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> None:
@@ -141,18 +155,22 @@ def compact_table(spark: SparkSession, src: str, dst: str, num_files: int, fmt:
     spark.read.format(fmt).load(src).repartition(num_files).write.format(fmt).mode("errorifexists").save(dst)
 
 
-def count_data_files(spark: SparkSession, path: str) -> int:
-    """Number of data files under a folder (names not starting with _ or .)."""
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and size in bytes of each data file under a folder (names not starting with _ or .)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    n = 0
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            n += 1
-    return n
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    files = []
+    while found.hasNext():
+        file = found.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            files.append((file.getPath().toString(), file.getLen()))
+    return files
+
+
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """Number of data files under a folder."""
+    return len(data_files(spark, path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -12,7 +12,7 @@ from cinelake.plans.films import build_film_dimension
 from cinelake.schemas import FILM_DIMENSION, LISTING_TYPED
 from cinelake.sources.catalog import drop_table, register_table
 from cinelake.sources.lake import Lake
-from cinelake.sources.sinks import SchemaMismatch, count_data_files, publish_table
+from cinelake.sources.sinks import SchemaMismatch, count_data_files, publish_table, read_raw, sink_raw
 from tests.oracle import assert_rows_close, assert_same_bag, spark_rows
 
 CASES = [
@@ -41,6 +41,21 @@ def test_csv_keeps_awkward_titles(spark, scratch):
     assert sorted(spark_rows(back), key=str) == sorted(rows, key=str)
 
 
+def test_raw_bodies_come_back_whole(spark, scratch):
+    # Bodies made up for the test: line ends of all kinds, backslashes beside them, and no text at all.
+    rows = [('{"a":\n1}',), ("a\\n\nb\r\n",), ("\\",), ("\\\\n",), ("\n",), ("",), ("\r",), ("é\\\n\\",), ('{"t":"\\u00e9"}',)]
+    path = os.path.join(scratch, "raw_bodies")
+    sink_raw(spark.createDataFrame(rows, "body string").repartition(3), "body", path)
+    assert sorted(spark_rows(read_raw(spark, path))) == sorted(rows)
+
+
+def test_second_landing_replaces_the_first(spark, small_lake):
+    first = storage.landed_text_roundtrip(spark, small_lake).count()
+    assert storage.landed_text_roundtrip(spark, small_lake).count() == spark.table("landed_pages").count() == first
+    rows = storage.listing_csv_roundtrip(spark, small_lake)
+    assert spark.table("listing_csv").count() == rows.count()
+
+
 def test_json_export_refuses_existing_folder_unless_overwrite(spark, scratch):
     df = spark.createDataFrame([("8", "Netflix", 55.9)], "id_streaming string, nome_streaming string, valor_streaming double")
     path = os.path.join(scratch, "providers_json")
