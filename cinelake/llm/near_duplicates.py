@@ -104,21 +104,29 @@ def _whole_sets(size: int):
     return whole
 
 
-def _near_sketches(percent: int):
-    """Pairs within one sorted run of equal keys, of sets in different components, that the sketches allow to be linked."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def _near_sketches(percent: int, most: int):
+    """Pairs within one sorted run of equal keys, of sets in different components, that the sketches allow to be linked.
 
-    def pairs(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    A set is paired with its ``most`` nearest ones.  If it has more, the rows also name the key.
+    """
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64())])
+
+    def pairs(key: int, rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         node, part, n = rows["node"], rows["part"], rows["n"]
         sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(node), -1)
         for i in range(len(node) - 1):
             other = i + 1 + np.flatnonzero(part[i + 1:] != part[i])
             other = other[most_apart(n[i], n[other], percent) >= np.abs(n[i] - n[other])]
             apart = np.bitwise_count(sketch[other] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            other = other[apart <= most_apart(n[i], n[other], percent)]
+            spare = most_apart(n[i], n[other], percent) - apart
+            other, spare = other[spare >= 0], spare[spare >= 0]
+            left = len(other) > most
+            if left:
+                other = other[np.lexsort((node[other], -spare))[:most]]
             if len(other):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(node[i], node[other])), pa.array(np.maximum(node[i], node[other]))], schema=schema)
+                    [pa.array(np.minimum(node[i], node[other])), pa.array(np.maximum(node[i], node[other])),
+                     pa.array([key if left else None] * len(other), pa.int64())], schema=schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -130,12 +138,12 @@ def _near_sketches(percent: int):
                 if a == b:
                     continue
                 if held and keys[a] != key:
-                    yield from pairs(_columns(held))
+                    yield from pairs(key, _columns(held))
                     held = []
-                key = keys[a]
+                key = int(keys[a])
                 held.append(batch.slice(a, b - a))
         if held:
-            yield from pairs(_columns(held))
+            yield from pairs(key, _columns(held))
 
     def _columns(parts: list[pa.RecordBatch]) -> dict:
         table = pa.Table.from_batches(parts)
@@ -170,8 +178,9 @@ def connect(edges: DataFrame) -> DataFrame:
 def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the candidate pairs (a, b) whose whole sets are similar enough."""
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    ids = store(signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
-    sets = docs.join(size_checked(ids), "doc_id", "left_semi").select(_whole_sets(size)("text").alias("s")).select("s.*").dropDuplicates(["node"])
+    ids = store(signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct())
+    sets = docs.join(size_checked(ids), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    sets = sets.select(_whole_sets(size)("text").alias("s")).select("s.*").dropDuplicates(["node"])
     sets = store(sets)
 
     @F.arrow_udf("boolean")
@@ -213,25 +222,29 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
         F.first("n").alias("n"), F.first("sketch").alias("sketch")))
 
     # First every set against the least one that shares a block: most links lie here.
-    compare = _near_sketches(percent)
-    schema = "a long, b long"
-    star = shared.where("low < node").select("low", "node").distinct().select(
-        F.monotonically_increasing_id().alias("key"), F.explode(F.array("low", "node")).alias("node"))
-    near = star.join(facts, "node").withColumn("part", F.col("node"))
+    schema = "a long, b long, key long"
+    star = shared.where("low < node").select("low", "node").distinct().withColumn("key", F.xxhash64("low", "node"))
+    near = star.select("key", F.explode(F.array("low", "node")).alias("node")).join(facts, "node").withColumn("part", F.col("node"))
     near = near.select("key", "node", "part", "n", "sketch").repartition("key").sortWithinPartitions("key")
-    first = store(near.mapInArrow(compare, schema))
-    links = store(_linked(docs, signed, first, size, percent))
+    tested = store(near.mapInArrow(_near_sketches(percent, 1), schema).select("a", "b"))
+    links = store(_linked(docs, signed, tested, size, percent))
     labels = connect(links)
 
-    # Then, where a block is shared by different components, every pair across them.
-    parts = shared.select("key", "node").join(labels, "node", "left").select(
-        "key", "node", F.coalesce("label", "node").alias("part"))
-    parts = parts.withColumns({"least": F.min("part").over(same), "most": F.max("part").over(same)}).where("least < most")
-    across = parts.select("key", "node", "part").join(facts, "node").select("key", "node", "part", "n", "sketch")
-    across = across.repartition("key").sortWithinPartitions("key").mapInArrow(compare, schema).distinct()
-    across = store(across.join(first, ["a", "b"], "left_anti"))
-    more = _linked(docs, signed, across, size, percent)
-    labels = connect(store(links.unionByName(more)))
+    # Then, where components share a block, every set against its nearest ones in the others.  Most components are
+    # linked by those, and pairs inside one are skipped.  Blocks that hold more pairs are gone through again.
+    blocks, most = shared.select("key", "node"), 1
+    while True:
+        parts = blocks.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("part"))
+        parts = parts.withColumns({"least": F.min("part").over(same), "most": F.max("part").over(same)}).where("least < most")
+        across = parts.select("key", "node", "part").join(facts, "node").select("key", "node", "part", "n", "sketch")
+        found = store(across.repartition("key").sortWithinPartitions("key").mapInArrow(_near_sketches(percent, most), schema))
+        new = store(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
+        links = store(links.unionByName(_linked(docs, signed, new, size, percent)))
+        labels = connect(links)
+        left = found.where("key is not null").select("key").distinct()
+        if left.isEmpty():
+            break
+        blocks, tested, most = store(blocks.join(left, "key", "left_semi")), tested.unionByName(new), 8 * most
 
     rows = signed.select("doc_id", "n", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = rows.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("doc_id").alias("component_id"))

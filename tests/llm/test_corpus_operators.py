@@ -52,6 +52,33 @@ def test_near_duplicates_match_brute_force(spark, corpus):
     assert got == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_large_group_of_unlike_copies(spark):
+    """Copies of one text that differ from each other more than from it: only some pairs link."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base[:i] + ["new"] + base[i + 1:i + 20] + ["other"] + base[i + 21:]) for i in rng.sample(range(120), 90)]
+    texts += [" ".join(rng.sample(base, 150)) for _ in range(20)]
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    least = list(range(len(sets)))
+    while True:
+        before = list(least)
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if 100 * len(a & b) >= 92 * len(a | b):
+                    least[i] = least[j] = min(least[i], least[j])
+        if before == least:
+            break
+    got = near_duplicates.find_duplicates(docs_of(spark, texts), 4, 92).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(least))
+
+
+def test_a_text_without_an_id_links_others(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (None, " ".join(words[9:])), (2, " ".join(words[18:])), (3, "apart from them")]
+    got = near_duplicates.find_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 90).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {1: 1, None: 1, 2: 1, 3: 3}
+
+
 def test_a_copy_with_a_fifth_more_words_is_not_kept(spark):
     words = [f"w{i}" for i in range(1200)]
     kept = near_duplicates.keep_one_of_each(docs_of(spark, [" ".join(words[:1000]), " ".join(words), " ".join(words[:700])]))
