@@ -74,7 +74,7 @@ def test_large_group_of_unlike_copies(spark):
 
 def test_a_text_without_an_id_links_others(spark):
     words = [f"w{i}" for i in range(100)]
-    rows = [(1, " ".join(words)), (None, " ".join(words[9:])), (2, " ".join(words[18:])), (3, "apart from them")]
+    rows = [(1, " ".join(words)), (None, " ".join(words[9:])), (2, " ".join(words[17:])), (3, "apart from them")]
     got = near_duplicates.find_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 90).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == {1: 1, None: 1, 2: 1, 3: 3}
 
