@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import analytics, approx, films, listing, market, models, network, refresh, storage, text
+from cinelake.plans import analytics, approx, films, listing, market, models, network, profile, refresh, storage, text
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -28,6 +28,8 @@ JOBS: dict[str, Job] = {
     "crawl_price_per_film": market.crawl_price_per_film,
     "subscription_order": market.subscription_order,
     "award_film_links": market.award_film_links,
+    "award_title_suggestions": market.award_title_suggestions,
+    "table_keys": profile.table_keys,
     # listing
     "listing_typed": listing.listing_typed,
     "listing_work_list": listing.listing_work_list,

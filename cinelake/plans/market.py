@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import AWARDS_HEADER_FIRST, NULL_TOKEN, is_award_win, unicode_trim
+from cinelake.operators.fuzzy import near_texts
 from cinelake.plans.listing import chosen_pages, listing_rows, typed_listing
 from cinelake.session import cut_lineage, warehouse_dir
 from cinelake.sources.lake import Lake
@@ -83,6 +84,18 @@ def subscription_order(spark: SparkSession, lake: str) -> DataFrame:
         rows, "position int, id_streaming string, new_films bigint, total_films bigint, total_price double")
 
 
+def comparable_title(c: str) -> Column:
+    """A title without outer white space and in lower case."""
+    return F.lower(unicode_trim(F.col(c)))
+
+
+def film_titles(src: Lake) -> DataFrame:
+    """Rows (id, k): every film's original and localised titles, made comparable."""
+    titles = src.film_details.select("id", comparable_title("original_title").alias("k")).unionByName(
+        typed_listing(src.listing_raw).select(F.col("film_id").alias("id"), comparable_title("title").alias("k")))
+    return titles.where(F.col("k").isNotNull())
+
+
 def award_film_links(spark: SparkSession, lake: str) -> DataFrame:
     """The film of each nominated title and year, where exactly one film has both.
 
@@ -90,18 +103,15 @@ def award_film_links(spark: SparkSession, lake: str) -> DataFrame:
     the original titles and the localised titles of the listing.
     """
     src = Lake(spark, lake)
-    key = lambda c: F.lower(unicode_trim(F.col(c)))
     nominated = src.award_nominations.where(
         (F.col("_c0") != AWARDS_HEADER_FIRST) & (F.col("_c5") != NULL_TOKEN)
     ).groupBy(F.col("_c0").alias("year_film"), F.col("_c5").alias("title")).agg(
         F.count(F.lit(1)).alias("n_nominations"), F.count_if(is_award_win("_c5", "_c6")).alias("n_wins")
-    ).withColumn("k", key("title"))
-    titles = src.film_details.select("id", key("original_title").alias("k")).unionByName(
-        typed_listing(src.listing_raw).select(F.col("film_id").alias("id"), key("title").alias("k")))
+    ).withColumn("k", comparable_title("title"))
     years = src.film_details.where(F.length("release_date") > 0).select(
         "id", F.substring("release_date", 1, 4).alias("year_film")).distinct()
     wanted = nominated.select("year_film", "k").distinct()
-    matches = titles.where(F.col("k").isNotNull()).join(wanted.select("k").distinct(), "k", "left_semi").distinct().join(
+    matches = film_titles(src).join(wanted.select("k").distinct(), "k", "left_semi").distinct().join(
         years, "id").join(wanted, ["year_film", "k"], "left_semi")
     found = matches.groupBy("year_film", "k").agg(F.count_distinct("id").alias("n"), F.min("id").alias("id"))
     return nominated.join(found, ["year_film", "k"], "left").select(
@@ -110,6 +120,19 @@ def award_film_links(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
+def award_title_suggestions(spark: SparkSession, lake: str, chars_per_edit: int = 5) -> DataFrame:
+    """The films most likely meant by nominated titles and years that match none.
+
+    All films whose title is nearest are suggested, of any year, if it takes no
+    more than one edit for every ``chars_per_edit`` characters of the title.
+    """
+    titles = film_titles(Lake(spark, lake)).distinct()
+    missed = award_film_links(spark, lake).where("n_candidates = 0").select("year_film", "title", comparable_title("title").alias("text"))
+    near = near_texts(missed, titles.select(F.col("k").alias("text")), chars_per_edit)
+    return missed.join(near, "text").join(titles.withColumnRenamed("k", "near"), "near").select(
+        "year_film", "title", F.col("id").alias("id_filme"), "edits").distinct()
+
+
 # --- reference SQL (DuckDB) over the landed tables ---------------------------
 
 PROVIDER_PRICE_HISTORY_SQL = """
