@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import analytics, approx, films, listing, market, models, network, profile, refresh, storage, text
+from cinelake.plans import analytics, approx, films, listing, market, models, network, profile, refresh, storage, text, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "details_upsert": refresh.details_upsert,
     "credits_upsert": refresh.credits_upsert,
     "film_dimension_refresh": refresh.film_dimension_refresh,
+    "film_dimension_upkeep": upkeep.film_dimension_upkeep,
     "late_arrivals": refresh.late_arrivals,
     "fetch_latency_quantiles": refresh.fetch_latency_quantiles,
     "removed_films": refresh.removed_films,
