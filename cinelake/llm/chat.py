@@ -42,16 +42,20 @@ def unescape(text: str) -> str:
 
 @dataclass
 class PartVisitor:
-    """Writes the parts of one turn in order; a part of unknown type counts as text."""
+    """Writes the parts of one turn in order; a part of unknown type counts as text.
+
+    Neighbouring texts are escaped as one, as a control string may lie across them.
+    """
 
     written: list[str] = field(default_factory=list)
+    texts: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
     def visit(self, part: dict) -> None:
         getattr(self, f"visit_{part.get('type')}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.written.append(escape(part.get("text") or ""))
+        self.texts.append(part.get("text") or "")
 
     def visit_image(self, part: dict) -> None:
         tiles = math.ceil((part.get("width") or 1) / TILE_PIXELS) * math.ceil((part.get("height") or 1) / TILE_PIXELS)
@@ -64,16 +68,26 @@ class PartVisitor:
         self._attach("document", part, (part.get("pages") or 1) * PAGE_TOKENS)
 
     def _attach(self, kind: str, part: dict, tokens: int) -> None:
+        self._close_text()
         self.written.append(f"<|{kind}_{len(self.attachments)}|>")
         self.attachments.append({"kind": kind, "ref": part.get("ref"), "tokens": tokens})
 
+    def _close_text(self) -> None:
+        self.written.append(escape("".join(self.texts)))
+        self.texts.clear()
+
+    def body(self) -> str:
+        """All parts so far."""
+        self._close_text()
+        return "".join(self.written)
+
 
 def format_turn(role: str | None, parts: list[dict] | None) -> dict:
     """One turn as text.  The loss mask covers what an assistant says, without the marks around it."""
     visitor = PartVisitor()
     for part in parts or []:
         visitor.visit(part)
-    head, body = f"{START}{escape(role or '')}\n", "".join(visitor.written)
+    head, body = f"{START}{escape(role or '')}\n", visitor.body()
     end = len(head) + (len(body) if role == "assistant" else 0)
     return {"formatted": f"{head}{body}{END}\n", "loss_start": len(head), "loss_end": end, "attachments": visitor.attachments}
 

@@ -112,6 +112,9 @@ class LanguageModel:
                 self.weights.append(_fit_pair([vectors[i] for i in rows], np.where(lang[rows] == a, 1, -1)))
 
     def predict(self, column: pa.Array) -> pa.StructArray:
+        """Language and certainty of each text; ``und`` and 0 without a letter, or if no language was learned."""
+        if not self.languages:
+            return pa.StructArray.from_arrays([pa.array(["und"] * len(column), pa.string()), pa.array(np.zeros(len(column)))], ["lang", "score"])
         sums = _sums(column, self.weights)
         n = len(column)
         chance = lambda margin: 1 / (1 + np.exp(-4 * np.clip(margin, -20, 20)))
@@ -143,14 +146,17 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 400) -> LanguageModel:
-    """Fit on a sample of labelled texts: about ``per_language`` of each language, chosen by a hash of the text."""
+    """Fit on a sample of labelled texts: about ``per_language`` of each language, chosen by a hash of the text.
+
+    Repeated texts count once in the sample.  Without labelled texts the model knows no language.
+    """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"))
     counts = labelled.groupBy("lang").count().collect()
     if not counts:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel([], [])
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))])
-    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
     rows = sorted((r["lang"], r["text"]) for r in rows.toLocalIterator())
     return LanguageModel([r[1] for r in rows], [r[0] for r in rows])
 

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
-#: Very common words of English, German, French and Spanish.
-STOP_WORDS = (
-    "a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "have", "in", "is", "it", "not", "of", "on",
-    "or", "that", "the", "this", "to", "was", "with",
-    "auf", "das", "dem", "den", "der", "des", "die", "ein", "eine", "für", "im", "ist", "mit", "nicht", "sich",
-    "und", "von", "zu",
-    "au", "dans", "de", "du", "elle", "en", "est", "et", "il", "la", "le", "les", "ou", "par", "pas", "pour",
-    "que", "qui", "sur", "un", "une",
-    "como", "con", "del", "el", "ella", "es", "las", "los", "no", "para", "por", "se", "su", "una", "y",
-)
+#: Very common words, by language.
+STOP_WORDS = {
+    "en": ("a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "have", "in", "is", "it", "not", "of", "on",
+           "or", "that", "the", "this", "to", "was", "with"),
+    "de": ("auf", "das", "dem", "den", "der", "des", "die", "ein", "eine", "für", "im", "ist", "mit", "nicht", "sich",
+           "und", "von", "zu"),
+    "fr": ("au", "dans", "de", "du", "elle", "en", "est", "et", "il", "la", "le", "les", "ou", "par", "pas", "pour",
+           "que", "qui", "sur", "un", "une"),
+    "es": ("como", "con", "del", "el", "ella", "es", "las", "los", "no", "para", "por", "se", "su", "una", "y"),
+}
 
 
 @dataclass(frozen=True)
@@ -67,18 +67,20 @@ def compile_rules(rules: tuple[Rule, ...]) -> Column:
     return F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
 
 
-def measure_text(docs: DataFrame, text: str = "text", window: int = 8) -> DataFrame:
+def measure_text(docs: DataFrame, text: str = "text", window: int = 8, lang: str | None = None) -> DataFrame:
     """Add word, symbol, stop-word and line counts of each whole text.
 
     Added: ``n_words``, ``word_chars``, ``n_symbols``, ``n_stop_words``,
     ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an earlier
     line) and ``n_repeat_words`` (words inside runs of ``window`` words, an even
     number, that the text holds twice or more).  A null or empty text counts 0
-    of each.  Columns of ``docs`` with these names are replaced.
+    of each.  Columns of ``docs`` with these names are replaced.  ``lang`` names
+    a column with the texts' languages, where known: stop words of a language
+    without a list are not counted but null, which breaks no rule.
     """
     words, lines, fours = F.col("_words"), F.col("_lines"), F.col("_fours")
     half = window // 2
-    written = [form for word in STOP_WORDS for form in (word, word.capitalize(), word.upper())]
+    written = [form for group in STOP_WORDS.values() for word in group for form in (word, word.capitalize(), word.upper())]
     out = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     out = out.withColumn("_words", F.array_remove(F.split(_swap(F.col("_text"), SPACE[1:], " "), " ", -1), ""))
     out = out.withColumn("_lines", F.filter(F.split("_text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
@@ -111,17 +113,19 @@ def measure_text(docs: DataFrame, text: str = "text", window: int = 8) -> DataFr
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda total, x: total + x), F.lit(0)),
     }
+    if lang is not None:
+        counts["n_stop_words"] = F.when(F.coalesce(F.col(lang).isin(*STOP_WORDS), F.lit(True)), counts["n_stop_words"])
     out = out.withColumns({name: value.cast("long") for name, value in counts.items()})
     return out.drop("_text", "_words", "_lines", "_hashes", "_fours", "_runs", "_sorted", "_places")
 
 
-def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str | None = None) -> DataFrame:
     """Add the counts of ``measure_text``, ``base_failed``, ``broken_rules`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30 % of words in repeated
     runs.  ``kept``: not so, and no rule of the table broken.
     """
-    out = measure_text(docs, text)
+    out = measure_text(docs, text, lang=lang)
     out = out.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     out = out.withColumn("broken_rules", F.when(F.col("n_words") > 0, compile_rules(rules)).otherwise(
         F.array().cast("array<string>")))
@@ -131,6 +135,6 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 def document_quality(spark: SparkSession, lake: str) -> DataFrame:
     """Counts and verdict of every document."""
     docs = spark.read.parquet(f"{lake}/documents.parquet")
-    return judge_quality(docs.select("doc_id", "text")).select(
+    return judge_quality(docs.select("doc_id", "text", "lang"), lang="lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_stop_words", "broken_rules")
