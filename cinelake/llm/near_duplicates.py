@@ -25,6 +25,9 @@ from cinelake.session import ship_package
 
 SKETCH_BITS = 2048
 
+#: More than the sets of any block.
+ALL = 1 << 62
+
 
 def most_apart(a, b, percent: int):
     """In how many shingles sets of sizes a and b may differ: 100 * both >= percent * either."""
@@ -167,7 +170,7 @@ def connect(edges: DataFrame) -> DataFrame:
         around = Window.partitionBy("node")
         both = stars.unionByName(stars.select(F.col("label").alias("node"), F.col("node").alias("label")))
         large = both.withColumn("least", F.least("node", F.min("label").over(around))).where("label > node").select(
-            F.col("label").alias("node"), F.col("least").alias("label")).distinct()
+            F.col("label").alias("node"), F.col("least").alias("label")).repartition("node").distinct()  # dealt out once for both steps
         small = large.withColumn("least", F.min("label").over(around))
         tied = small.select("node", F.col("least").alias("label")).unionByName(
             small.where("label > least").select(F.col("label").alias("node"), F.col("least").alias("label")))
@@ -175,6 +178,17 @@ def connect(edges: DataFrame) -> DataFrame:
     return stars.unionByName(stars.select("label").distinct().select(F.col("label").alias("node"), "label"))
 
 
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (node, label) after more links (a, b)."""
+    label = lambda node: labels.select(F.col("node").alias(node), F.col("label").alias(f"_{node}"))
+    ends = links.join(label("a"), "a", "left").join(label("b"), "b", "left").select(
+        F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")).where("a != b")
+    merged = store(connect(ends)).withColumnRenamed("label", "_now")
+    known = labels.join(merged.withColumnRenamed("node", "label"), "label", "left").select("node", F.coalesce("_now", "label").alias("label"))
+    single = merged.join(labels, "node", "left_anti").select("node", F.col("_now").alias("label"))
+    return known.unionByName(single)
+
+
 def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the candidate pairs (a, b) whose whole sets are similar enough."""
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
@@ -228,23 +242,26 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     near = near.select("key", "node", "part", "n", "sketch").repartition("key").sortWithinPartitions("key")
     tested = store(near.mapInArrow(_near_sketches(percent, 1), schema).select("a", "b"))
     links = store(_linked(docs, signed, tested, size, percent))
-    labels = connect(links)
+    # Sets tied to the same one are in one component; that is enough to skip most pairs below.
+    labels = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("label")).groupBy("node").agg(F.min("label").alias("label"))
 
-    # Then, where components share a block, every set against its nearest ones in the others.  Most components are
-    # linked by those, and pairs inside one are skipped.  Blocks that hold more pairs are gone through again.
-    blocks, most = shared.select("key", "node"), 1
-    while True:
+    # Then, where components share a block, every set against its nearest one in another: that links most components.
+    # What pairs are left between components all come last, from the blocks that hold more than those.
+    def across(blocks: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         parts = blocks.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("part"))
         parts = parts.withColumns({"least": F.min("part").over(same), "most": F.max("part").over(same)}).where("least < most")
-        across = parts.select("key", "node", "part").join(facts, "node").select("key", "node", "part", "n", "sketch")
-        found = store(across.repartition("key").sortWithinPartitions("key").mapInArrow(_near_sketches(percent, most), schema))
-        new = store(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
-        links = store(links.unionByName(_linked(docs, signed, new, size, percent)))
-        labels = connect(links)
-        left = found.where("key is not null").select("key").distinct()
-        if left.isEmpty():
-            break
-        blocks, tested, most = store(blocks.join(left, "key", "left_semi")), tested.unionByName(new), 8 * most
+        sets = parts.select("key", "node", "part").join(facts, "node").select("key", "node", "part", "n", "sketch")
+        return store(sets.repartition("key").sortWithinPartitions("key").mapInArrow(_near_sketches(percent, most), schema))
+
+    nearest = across(shared.select("key", "node"), labels, 1)
+    new = store(nearest.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
+    labels = store(connect(links.unionByName(_linked(docs, signed, new, size, percent))))
+
+    left = nearest.where("key is not null").select("key").distinct()
+    rest = across(shared.select("key", "node").join(left, "key", "left_semi"), labels, ALL)
+    rest = store(rest.select("a", "b").distinct().join(tested.unionByName(new), ["a", "b"], "left_anti"))
+    if not rest.isEmpty():
+        labels = _merge(labels, _linked(docs, signed, rest, size, percent))
 
     rows = signed.select("doc_id", "n", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = rows.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("doc_id").alias("component_id"))

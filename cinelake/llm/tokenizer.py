@@ -40,9 +40,10 @@ def _byte_letters() -> dict[str, int]:
 
 
 def load_encoding(content: bytes) -> tiktoken.Encoding:
-    """An encoding from a ``.tiktoken`` rank file or a byte-level BPE ``.json`` file; kept for the worker's life."""
+    """An encoding from a ``.tiktoken`` rank file or a byte-level BPE ``.json`` file; the last one stays in memory."""
     key = hashlib.sha256(content).hexdigest()
     if key not in _loaded:
+        _loaded.clear()
         if content[:1] == b"{":
             spec, letters = json.loads(content), _byte_letters()
             special = {x["content"]: x["id"] for x in spec["added_tokens"]}
