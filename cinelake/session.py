@@ -118,7 +118,10 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-_shipped: set[int] = set()
+#: Rows go to Python tasks in batches of at most so many bytes, so that long texts don't fill a worker's memory.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+_shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -126,10 +129,11 @@ def ship_package(spark: SparkSession) -> None:
 
     Functions that run inside tasks refer to this package.  It is sent as one
     zip file, which Spark copies to every executor, in local mode and on
-    clusters alike.  Done once per context.
+    clusters alike.  Done once per context.  Batches of rows get a size limit.
     """
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    spark.conf.set(*BATCH_BYTES)
+    if sc.applicationId in _shipped:
         return
     package = pathlib.Path(__file__).resolve().parent
     path = os.path.join(tempfile.mkdtemp(prefix="cinelake-"), "cinelake.zip")
@@ -137,4 +141,4 @@ def ship_package(spark: SparkSession) -> None:
         for file in sorted(package.rglob("*.py")):
             archive.write(file, file.relative_to(package.parent))
     sc.addPyFile(path)
-    _shipped.add(id(sc))
+    _shipped.add(sc.applicationId)
