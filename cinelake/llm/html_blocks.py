@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 #: A comment, a declaration or the start of a tag.
@@ -17,6 +18,10 @@ NAMES = re.compile(
 
 #: Their content is no text of the page.
 SKIPPED = frozenset(("script", "style", "noscript", "template", "svg", "math", "iframe", "object", "textarea", "select", "head", "canvas"))
+#: Of these a tag may end with ``/>`` and hold nothing.
+SELF_CLOSING = frozenset(("svg", "math"))
+#: Names that tell of a page's state ("no-sidebar", "has-comments") and not what an element is.
+STATE = re.compile(r"(?:no|not|has|is|with|without)[-_]", re.I)
 #: Tags inside a line of text.
 INLINE = frozenset((
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -34,6 +39,7 @@ class Block:
     text: str
     under: frozenset[str]
     linked: int  # characters inside links
+    part: str = ""  # of the page, after the innermost ancestor that names one
 
 
 def tag_end(page: str, at: int, open_quotes: set[int]) -> int:
@@ -58,26 +64,38 @@ def tag_end(page: str, at: int, open_quotes: set[int]) -> int:
     return end.start() if end and end[0] == ">" else -1
 
 
-def read_blocks(page: str) -> list[Block]:
-    """Blocks in page order, white space made single, character references decoded."""
+def read_blocks(page: str, parts_named: dict[str, str] | None = None) -> list[Block]:
+    """Blocks in page order, white space made single, character references decoded.
+
+    ``parts_named`` says which part of a page a tag or name stands for; of
+    several on one element the first in order of the table counts.
+    """
+    ranks = {name: i for i, name in enumerate(parts_named or ())}
     blocks: list[Block] = []
-    stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    stack: list[tuple[str, frozenset[str], str]] = [("", frozenset(), "")]
     parts: list[str] = []
     open_quotes: set[int] = set()
+    is_open: Counter[str] = Counter()  # tags on the stack
     linked = at = 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, frozenset().union(stack[-1][1]), min(linked, len(text))))
+            blocks.append(Block(text, stack[-1][1], min(linked, len(text)), stack[-1][2]))
         parts.clear()
         linked = 0
 
+    def leave(i: int) -> None:
+        is_open.subtract(name for name, *_ in stack[i:])
+        del stack[i:]
+
     def close_tags(names: tuple[str, ...], within: tuple[str, ...]) -> None:
+        if not any(is_open[name] for name in names):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in names:
-                del stack[i:]
+                leave(i)
                 return
             if stack[i][0] in within:
                 return
@@ -86,7 +104,7 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = html.unescape(text)
         parts.append(text)
-        if any(name == "a" for name, _ in stack[-4:]):
+        if any(name == "a" for name, *_ in stack[-4:]):
             linked += len(text.strip())
 
     def next_tag(at: int) -> tuple[re.Match | None, int]:
@@ -116,6 +134,8 @@ def read_blocks(page: str) -> list[Block]:
             parts.append(" ")
         if closing:
             close_tags((name,), ("article", "main", "body") if name in INLINE or name == "p" else ())
+        elif name in SELF_CLOSING and page[end - 2] == "/":
+            continue
         elif name in SKIPPED:
             if name == "head":  # ends where the body begins, if it isn't closed
                 end = re.compile(r"</head\s*>|(?=<body\b)", re.I).search(page, at)
@@ -125,11 +145,15 @@ def read_blocks(page: str) -> list[Block]:
         elif name not in VOID:
             if name not in INLINE:
                 while len(stack) > 1 and (stack[-1][0] in INLINE or stack[-1][0] == "p"):
-                    stack.pop()
+                    leave(len(stack) - 1)
             if name in REPEATED:
                 close_tags(REPEATED[name], ("ul", "ol", "dl", "table", "select"))
             attributes = page[tag.end():end - 1]
             words = {name}
             for m in NAMES.finditer(attributes):
-                words.update("." + w for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower()))
-            stack.append((name, stack[-1][1] | words))
+                for given in (m[1] or m[2] or m[3] or "").split():
+                    if not STATE.match(given):
+                        words.update("." + w for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", given).lower()))
+            named = min(words & ranks.keys(), key=ranks.get, default=None)
+            stack.append((name, stack[-1][1] | words, parts_named[named] if named else stack[-1][2]))
+            is_open[name] += 1

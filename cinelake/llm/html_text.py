@@ -33,16 +33,20 @@ AROUND = {
 #: What they call the article itself.
 MAIN = ("content", "article", "post", "entry", "story", "main", "text", "body")
 
+#: How names of whole layouts begin.
+LAYOUT = ("main", "page", "site", "content")
+
 _AROUND = frozenset(["nav", "header", "footer", "aside", "form", *("." + name for names in AROUND.values() for name in names)])
 _MAIN = frozenset(["article", "main", *("." + name for name in MAIN)])
+_PARTS = {name: "around" for name in sorted(_AROUND)} | {name: "main" for name in sorted(_MAIN)}
 
 
 def features(blocks: list[Block], i: int) -> list[str]:
     block = blocks[i]
     n, text = len(block.text), block.text
     return [
-        "bias", *block.under, f"around {bool(block.under & _AROUND)}", f"main {bool(block.under & _MAIN)}", f"length {min(n.bit_length(), 9)}", f"links {4 * block.linked // max(n, 1)}",
-        f"ends {text[-1] in '.!?:;…'}", f"mark {text[0] in '©®' or '©' in text[:80]}",
+        "bias", *block.under, f"around {bool(block.under & _AROUND)}", f"main {bool(block.under & _MAIN)}", f"part {block.part}", f"length {min(n.bit_length(), 9)}", f"links {4 * block.linked // max(n, 1)}",
+        f"ends {text[-1] in '.!?:;…'}", f"mark {text[0] in '©®' or '©' in text}",
         f"place {'first' if i == 0 else 'last' if i == len(blocks) - 1 else 'inside'}",
     ]
 
@@ -95,6 +99,9 @@ def compose_page(rng: random.Random) -> tuple[str, list[bool]]:
 
     before = [around(k) for k in ("header", "nav", "div", "form", "aside") if rng.random() < 0.5]
     middle = article()
+    if rng.random() < 0.2:  # layouts are often named after the parts that they hold besides the article
+        part = rng.choice([name for names in AROUND.values() for name in names])
+        middle = f'<div class="{rng.choice(LAYOUT)}-{part}-{rng.choice(("wrapper", "container", "layout"))}">{middle}</div>'
     after = [around(k) for k in ("section", "aside", "form", "div", "footer") if rng.random() < 0.5]
     return f"<html><body>{''.join([*before, middle, *after])}</body></html>", labels
 
@@ -153,14 +160,14 @@ def trained_model(pages: int = 400, seed: int = 5) -> ChainModel:
     rng, rows = random.Random(seed), []
     for _ in range(pages):
         page, labels = compose_page(rng)
-        blocks = read_blocks(page)
+        blocks = read_blocks(page, _PARTS)
         rows.append(([features(blocks, i) for i in range(len(blocks))], labels))
     return ChainModel().fit(rows)
 
 
 def main_text(page: str, model: ChainModel) -> str:
     """The article's blocks in page order, with an empty line between them."""
-    blocks = read_blocks(page)
+    blocks = read_blocks(page, _PARTS)
     keep = model.decode([features(blocks, i) for i in range(len(blocks))])
     return "\n\n".join(b.text for b, kept in zip(blocks, keep, strict=True) if kept)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -107,7 +108,7 @@ def test_main_text_of_composed_pages():
     right = total = 0
     for _ in range(60):
         page, labels = html_text.compose_page(rng)
-        blocks = html_text.read_blocks(page)
+        blocks = html_text.read_blocks(page, html_text._PARTS)
         got = model.decode([html_text.features(blocks, i) for i in range(len(blocks))])
         right, total = right + sum(a == b for a, b in zip(got, labels, strict=True)), total + len(labels)
     assert right >= 0.98 * total
@@ -160,3 +161,23 @@ def test_language_without_labels_or_rows(spark):
         docs = spark.createDataFrame(rows, "text string, lang string")
         model = language.fit_language_model(docs)
         assert [r[0] for r in docs.select(language.language_column(spark, model)["lang"]).collect()] == ["und"] * len(rows)
+
+
+def test_misleading_names_keep_the_article():
+    """Pages as blog themes write them: names of parts that are absent, or only held by the layout."""
+    model, words = html_text.trained_model(), "A long and quiet day at the river, with boats and birds."
+    for body, around, post in (
+        ("home no-sidebar", "main-header-wrapper", "post no-sidebar has-comments"),
+        ("single with-sidebar has_menu", "site-footer-container", "entry hentry"), ("is-loggedin", "page-sidebar-layout", "story")):
+        page = (f'<body class="{body}"><div class="menu"><a href="/">Home</a></div><div class="{around}"><article class="{post}">'
+                f'<h1>The river</h1><p>{words}</p><p>{words}</p></article></div><footer class="footer-wrapper"><p>© 2020 Us</p></footer></body>')
+        assert html_text.main_text(page, model) == f"The river\n\n{words}\n\n{words}"
+
+
+def test_self_closing_icons_and_stray_tags():
+    page = '<article><p><svg class="icon"/>One</p><p><svg viewBox="0 0 1 1"><text>no</text></svg>Two</p><math/><p>Three</p></article>'
+    assert [b.text for b in html_text.read_blocks(page)] == ["One", "Two", "Three"]
+    stray = "<div>" * 1000 + "<p>text</section></b>" * 100_000
+    start = time.process_time()
+    assert len(html_text.read_blocks(stray)) == 100_000
+    assert time.process_time() - start < 20
