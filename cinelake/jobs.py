@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.plans import analytics, approx, films, listing, market, models, network, profile, refresh, storage, text, upkeep
+from cinelake.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -93,3 +95,15 @@ JOBS: dict[str, Job] = {
     "film_dimension_json_docs": storage.film_dimension_json_docs,
     "credits_array_roundtrip": storage.credits_array_roundtrip,
 }
+
+#: Streaming jobs take (spark, folder of landed responses, folder for their state): each run takes in what landed since the last.
+STREAMS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+    "listing_ingest": lambda spark, landed, state: ingest.listing_ingest(spark, landed, *_state_folders(state)),
+    "fetch_status_hourly": lambda spark, landed, state: ingest.fetch_status_hourly(spark, landed, *_state_folders(state)),
+    "details_stream_upsert": lambda spark, landed, state: ingest.details_stream_upsert(
+        spark, spark.table("d_filmes"), landed, *_state_folders(state)),
+}
+
+
+def _state_folders(state: str) -> tuple[str, str]:
+    return posixpath.join(state, "out"), posixpath.join(state, "checkpoint")
