@@ -23,6 +23,7 @@ from cinelake.llm.storage import size_checked, store
 from cinelake.llm.words import NOT_SPACE, find_words, mix, text_runs, windows, words_per_text
 from cinelake.session import ship_package
 
+#: Fewest bits of a sketch.  Larger sets get more, as a full sketch tells nothing.
 SKETCH_BITS = 2048
 
 #: More than the sets of any block.
@@ -59,9 +60,22 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def parity_sketch(shingles: np.ndarray) -> bytes:
-    bits = np.bincount((shingles >> np.uint64(50)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).tobytes()
+def parity_sketch(shingles: np.ndarray, percent: int) -> bytes:
+    """Parity bits, a power of two and at least four for each shingle in which linked sets of this size may differ."""
+    size = max(SKETCH_BITS, 4 * _blocks(len(shingles), percent))
+    bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) & (size - 1), minlength=size) & 1
+    return np.packbits(bits.astype(np.uint8), bitorder="little").tobytes()
+
+
+def fold_sketches(sketches: list[bytes]) -> dict[int, np.ndarray]:
+    """All sketches at each width (in bytes) that occurs: halves of a wider one are XORed; narrower ones are left 0."""
+    widths = np.array([len(x) for x in sketches])
+    folded = {}
+    for width in np.unique(widths).tolist():
+        folded[width] = np.zeros((len(sketches), width // 8), np.uint64)
+        for i in np.flatnonzero(widths >= width):
+            folded[width][i] = np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, width // 8))
+    return folded
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -87,7 +101,7 @@ def _signatures(size: int, percent: int):
         for x in shingle_sets(column, size):
             n.append(len(x))
             node.append(set_id(x) if len(x) else None)
-            sketch.append(parity_sketch(x) if len(x) else None)
+            sketch.append(parity_sketch(x, percent) if len(x) else None)
             keys.append(None if node[-1] in seen else block_keys(x, percent).view(np.int64))
             seen.add(node[-1])
         return pa.StructArray.from_arrays(
@@ -116,11 +130,14 @@ def _near_sketches(percent: int, most: int):
 
     def pairs(key: int, rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         node, part, n = rows["node"], rows["part"], rows["n"]
-        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(node), -1)
+        folded, width = fold_sketches(rows["sketch"]), np.array([len(x) for x in rows["sketch"]])
         for i in range(len(node) - 1):
             other = i + 1 + np.flatnonzero(part[i + 1:] != part[i])
             other = other[most_apart(n[i], n[other], percent) >= np.abs(n[i] - n[other])]
-            apart = np.bitwise_count(sketch[other] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+            apart, common = np.zeros(len(other), np.int64), np.minimum(width[other], width[i])
+            for w in np.unique(common).tolist():
+                at = common == w
+                apart[at] = np.bitwise_count(folded[w][other[at]] ^ folded[w][i]).sum(axis=1, dtype=np.int64)
             spare = most_apart(n[i], n[other], percent) - apart
             other, spare = other[spare >= 0], spare[spare >= 0]
             left = len(other) > most

@@ -61,11 +61,27 @@ def write_spans(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
+def find_secrets(text: str, encode, most_per_token: float = 2.0) -> list[Span]:
+    """All spans of a text by start; ``random`` ones that touch one found by a pattern are left out, as that one stays."""
+    base = pattern_secrets(text)
+    more = [s for s in random_strings(text, encode, most_per_token) if not any(b[1] < s[2] and s[1] < b[2] for b in base)]
+    return sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
+def cut_spans(text: str, spans: list[Span], mark: str) -> str:
+    """The text with each run of overlapping spans replaced by ``mark``."""
+    at, parts = 0, []
+    for _, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def secrets_column(spark: SparkSession, vocabulary: str, text: str = "text", most_per_token: float = 2.0) -> Column:
     """An array column of (kind, start, end): every secret of the whole text, in code points, by start.
 
-    Null and empty texts have none.  ``random`` spans that touch one found by
-    a pattern are left out, as that one stays.
+    Null and empty texts have none.
     """
     ship_package(spark)
     shared = share_vocabulary(spark, vocabulary)
@@ -74,33 +90,26 @@ def secrets_column(spark: SparkSession, vocabulary: str, text: str = "text", mos
     def find(column: pa.Array) -> pa.Array:
         encode, found = load_encoding(shared.value).encode_ordinary, []
         for value in column:
-            value = value.as_py() or ""
-            base = pattern_secrets(value)
-            more = [s for s in random_strings(value, encode, most_per_token)
-                    if not any(b[1] < s[2] and s[1] < b[2] for b in base)]
-            spans = sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))
+            spans = find_secrets(value.as_py() or "", encode, most_per_token)
             found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
     return find(F.col(text))
 
 
-def redact(text: Column, spans: Column, mark: str = "<secret>") -> Column:
-    """The text with each run of overlapping spans replaced by ``mark``."""
+def redacted_column(
+    spark: SparkSession, vocabulary: str, text: str = "text", mark: str = "<secret>", most_per_token: float = 2.0
+) -> Column:
+    """The text with its secrets replaced by ``mark``; null stays null."""
+    ship_package(spark)
+    shared = share_vocabulary(spark, vocabulary)
 
     @F.arrow_udf("string")
-    def cut(column: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for value, places in zip(column.to_pylist(), found.to_pylist(), strict=True):
-            at, parts = 0, []
-            for place in places or ():
-                if place["start"] >= at:
-                    parts += [value[at:place["start"]], mark]
-                at = max(at, place["end"])
-            out.append("".join([*parts, value[at:]]) if parts else value)
-        return pa.array(out, pa.string())
-
-    return cut(text, spans)
+    def clean(column: pa.Array) -> pa.Array:
+        encode = load_encoding(shared.value).encode_ordinary
+        return pa.array([x and cut_spans(x, find_secrets(x, encode, most_per_token), mark) for x in (v.as_py() for v in column)], pa.string())
+
+    return clean(F.col(text))
 
 
 def span_list(spans: Column) -> Column:

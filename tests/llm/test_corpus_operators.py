@@ -72,6 +72,20 @@ def test_large_group_of_unlike_copies(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(least))
 
 
+def test_sketches_never_overstate_and_tell_large_sets_apart():
+    rng = np.random.default_rng(1)
+    for n, percent in ((300, 85), (9000, 80)):
+        one = np.sort(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+        for apart in (0, 10, n // 5, n):
+            other = np.sort(np.concatenate([one[apart // 2:], rng.integers(0, 1 << 63, apart - apart // 2, dtype=np.uint64)]))
+            folded = near_duplicates.fold_sketches([near_duplicates.parity_sketch(x, percent) for x in (one, other)])
+            a, b = folded[min(folded)]
+            assert np.bitwise_count(a ^ b).sum() <= apart
+        unlike = near_duplicates.parity_sketch(rng.integers(0, 1 << 63, n, dtype=np.uint64), percent)
+        folded = near_duplicates.fold_sketches([near_duplicates.parity_sketch(one, percent), unlike])
+        assert np.bitwise_count(np.bitwise_xor(*folded[min(folded)])).sum() > near_duplicates.most_apart(n, n, percent)
+
+
 def test_a_text_without_an_id_links_others(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(1, " ".join(words)), (None, " ".join(words[9:])), (2, " ".join(words[17:])), (3, "apart from them")]

@@ -81,7 +81,7 @@ def test_secrets_by_pattern_and_by_tokens(spark):
     text = 'id 550e8400-e29b-41d4-a716-446655440000 Token: "abcdef123" key qX7vT9zK2mPw4Rj8Lb3N and someLongIdentifierName2 there'
     vocabulary = secrets.vocabulary_path("byte_bpe_50k.tiktoken")
     found = frame(spark, [*ODD, text]).withColumn("s", secrets.secrets_column(spark, vocabulary))
-    rows = found.withColumn("clean", secrets.redact(found["text"], found["s"])).orderBy("doc_id").collect()
+    rows = found.withColumn("clean", secrets.redacted_column(spark, vocabulary)).orderBy("doc_id").collect()
     assert all(r["s"] == [] and r["clean"] == r["text"] for r in rows[:-1])
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in rows[-1]["s"]] == [
         ("assign", 'Token: "abcdef123'), ("random", "qX7vT9zK2mPw4Rj8Lb3N")]
