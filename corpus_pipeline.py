@@ -13,7 +13,7 @@ from cinelake.llm.decontaminate import benchmark_phrases, contamination_columns
 from cinelake.llm.language import fit_language_model, language_column
 from cinelake.llm.near_duplicates import keep_one_of_each
 from cinelake.llm.packing import pack_documents
-from cinelake.llm.secrets import redact, secrets_column
+from cinelake.llm.secrets import redacted_column
 from cinelake.llm.storage import store
 from cinelake.llm.tokenizer import vocabulary_path
 
@@ -42,8 +42,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; all documents stay."""
-    spans = secrets_column(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
-    clean = docs.withColumn("text", redact(F.col("text"), spans))
+    clean = docs.withColumn("text", redacted_column(spark, vocabulary_path("byte_bpe_50k.tiktoken")))
     return clean.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
