@@ -17,8 +17,9 @@ from cinelake.sources.lake import Lake
 DETAILS, CREDITS, DIMENSION = "filmes_detalhes", "filmes_creditos", "filmes"
 
 
-def start_model(details: DataFrame, credits: DataFrame, awards: DataFrame, root: str, buckets: int = 256) -> DataFrame:
-    """Store the whole model in buckets; returns the film dimension."""
+def start_model(details: DataFrame, credits: DataFrame, awards: DataFrame, root: str, buckets: int | None = None) -> DataFrame:
+    """Store the whole model in buckets, by default of about 100,000 films; returns the film dimension."""
+    buckets = buckets or max(16, details.count() // 100_000)
     stored = publish_buckets(details, DETAILS, root, "id", buckets), publish_buckets(credits, CREDITS, root, "id", buckets)
     return publish_buckets(build_film_dimension(*stored, awards), DIMENSION, root, "id_filme", buckets)
 
