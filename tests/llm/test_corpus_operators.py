@@ -148,6 +148,25 @@ def test_word_scores_match_plain_counts_and_trie_sums_to_one(spark, corpus):
         assert (10 ** trie.log10(context * 32 + np.arange(32))).sum() == pytest.approx(1, abs=0.05)
 
 
+def test_word_order_counts_and_rare_words_match_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HEAD", 20)  # most words are rare, and there are many parts
+    monkeypatch.setattr(language_model, "PART", 200)
+    rng = random.Random(8)
+    words = [f"{i}-with-one-long-ending" for i in range(60)]  # the letters before a word say nothing about it
+    learned = [" ".join(words[(start + k) % 60] for k in range(20)) for start in range(60)] + ["0-with-one-long-ending"] * 90
+    asked = [*learned[:20], *(" ".join(rng.sample(t.split(), 20)) for t in learned[:20]), "never seen", None]
+    docs, training = docs_of(spark, asked), docs_of(spark, learned)
+    counts = Counter(x for t in learned for x in [*words_of(t), None])
+    below = sum(counts.values()) + len(counts) + 1
+    rows = {r["doc_id"]: r for r in language_model.score_documents(docs, training).collect()}
+    for i, text in enumerate(asked):
+        tokens = [*words_of(text), None]
+        assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(tokens), sum(t in counts for t in tokens))
+        assert rows[i]["base_score"] == pytest.approx(sum(math.log10((counts[t] + 1) / below) for t in tokens))
+    for i in range(20):
+        assert rows[i]["score"] > rows[i + 20]["score"] + 10
+
+
 def test_elias_fano_finds_members_only():
     values = np.unique(np.random.default_rng(2).integers(0, 5000, 700))
     found = EliasFano(values, 5000).find(np.arange(5000))
