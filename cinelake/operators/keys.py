@@ -4,14 +4,15 @@ Two rows that agree in some columns show that a key needs one of the others.
 From the pairs known so far follow the smallest sets of columns that tell each
 pair apart.  Spark looks for rows that such a set does not tell apart, over the
 whole table and for all sets in one pass.  Each pair found narrows the sets down,
-until none is left to find.
+until none is left to find.  Rows that differ from all others in columns which
+every open set has are told apart for good, so they are left out from then on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,21 @@ def smallest_covers(sets: Iterable[frozenset[int]]) -> set[frozenset[int]]:
     return covers
 
 
+def _rivals(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Rows that agree in some columns with a row that is not the same."""
+    rows = rows.withColumn("group", F.xxhash64(F.lit(0), *names))
+    shared = rows.groupBy("group").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b")
+    return rows.join(shared, "group", "left_semi").drop("group")
+
+
+def _clashes(rows: DataFrame, names: list[str], sets: list[frozenset[int]]) -> list[Row]:
+    """For each set of columns (by its place) two different rows (a, b) that agree in them, if there are any."""
+    groups = F.array(*(F.xxhash64(F.lit(0), *(names[i] for i in sorted(s))) for s in sets))
+    found = rows.select("row", F.posexplode(groups).alias("set", "group")).groupBy("set", "group").agg(
+        F.min("row").alias("a"), F.max("row").alias("b")).where("a < b")
+    return found.groupBy("set").agg(F.min_by(F.struct("a", "b"), "group").alias("pair")).select("set", "pair.*").collect()
+
+
 def minimal_keys(df: DataFrame) -> list[list[str]]:
     """The minimal sets of columns in which no two different rows of ``df`` agree.
 
@@ -49,12 +65,17 @@ def minimal_keys(df: DataFrame) -> list[list[str]]:
     rows = cut_lineage(rows.withColumn("row", F.xxhash64(*names)))
     differences: set[frozenset[int]] = set()
     proven: set[frozenset[int]] = set()
+    told: frozenset[int] = frozenset()
     while open_sets := sorted(smallest_covers(differences) - proven, key=sorted):
-        groups = F.array(*(F.xxhash64(F.lit(0), *(names[i] for i in sorted(s))) for s in open_sets))
-        found = rows.select("row", F.posexplode(groups).alias("set", "group")).groupBy("set", "group").agg(
-            F.min("row").alias("a"), F.max("row").alias("b")).where("a < b")
-        found = found.groupBy("set").agg(F.min_by(F.struct("a", "b"), "group").alias("pair")).select("set", "pair.*").collect()
-        proven |= set(open_sets) - {open_sets[r["set"]] for r in found}
+        # Sets found later hold one of these, so they have the shared columns, too.
+        shared = frozenset.intersection(*open_sets)
+        if len(open_sets) > 1 and shared > told:
+            rows, told = cut_lineage(_rivals(rows, [names[i] for i in sorted(shared)])), shared
+        # Most sets that are no key fail on a few rows already; only the whole table proves one.
+        found = _clashes(rows.where("pmod(row, 16) = 0"), names, open_sets)
+        if not found:
+            found = _clashes(rows, names, open_sets)
+            proven |= set(open_sets) - {open_sets[r["set"]] for r in found}
         wanted = [x for r in found for x in (r["a"], r["b"])]
         values = {r["row"]: r for r in rows.where(F.col("row").isin(wanted)).dropDuplicates(["row"]).collect()} if wanted else {}
         for pair in found:

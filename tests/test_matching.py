@@ -8,6 +8,7 @@ import random
 
 import duckdb
 
+from cinelake.operators import keys
 from cinelake.operators.fuzzy import near_texts
 from cinelake.operators.keys import minimal_keys
 from cinelake.plans import market, profile
@@ -82,6 +83,17 @@ def test_keys_match_brute_force(spark):
         assert sorted(minimal_keys(df)) == brute_keys(names, rows)
 
 
+def test_rows_told_apart_by_shared_columns_are_left_out(spark, monkeypatch):
+    """Every key holds a and b, which leave two pairs of rows open: sets of more columns look at no other rows."""
+    looked_at = []
+    find = keys._clashes
+    monkeypatch.setattr(keys, "_clashes", lambda rows, names, sets: looked_at.append((sets, rows.count())) or find(rows, names, sets))
+    rows = [(i // 20, i % 20, 0, 0, 0) for i in range(400)] + [(0, 0, 1, 1, 0), (1, 0, 1, 0, 1)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int, e int")
+    assert minimal_keys(df) == [["a", "b", "c"], ["a", "b", "d", "e"]]
+    assert max(n for sets, n in looked_at if all(len(s) > 2 for s in sets)) == 4
+
+
 def test_equal_values_of_other_kinds(spark):
     nan = float("nan")
     rows = [(1, 0.0, None), (2, -0.0, None), (3, nan, []), (4, nan, [None])]
