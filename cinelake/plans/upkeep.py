@@ -8,20 +8,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.storage import size_checked
 from cinelake.plans.films import award_wins, build_film_dimension
 from cinelake.plans.refresh import refreshed_credits, refreshed_details, upsert_credits, upsert_details
 from cinelake.session import cut_lineage, warehouse_dir
-from cinelake.sources.buckets import publish_buckets, read_buckets, replace_buckets, touched_buckets
+from cinelake.sources.buckets import gather_for, publish_buckets, read_buckets, replace_buckets, touched_buckets
 from cinelake.sources.lake import Lake
 
 DETAILS, CREDITS, DIMENSION = "filmes_detalhes", "filmes_creditos", "filmes"
+#: So many ids of changed films, or half as many titles, go to every task; more are joined by a shuffle.
+FEW = 2_000_000
+
+
+def _films(details: DataFrame, credits: DataFrame, awards: DataFrame) -> DataFrame:
+    """The film dimension, for which films are dealt by id only once.
+
+    Copies and credits of a film then meet without another shuffle, and so do its
+    wins if the titles that won are few enough to go to every task.
+    """
+    if award_wins(awards).count() <= FEW // 2:
+        awards = F.broadcast(awards)
+    return build_film_dimension(details.repartition("id"), credits, awards)
 
 
 def start_model(details: DataFrame, credits: DataFrame, awards: DataFrame, root: str, buckets: int | None = None) -> DataFrame:
     """Store the whole model in buckets, by default of about 100,000 films; returns the film dimension."""
     buckets = buckets or max(16, details.count() // 100_000)
     stored = publish_buckets(details, DETAILS, root, "id", buckets), publish_buckets(credits, CREDITS, root, "id", buckets)
-    return publish_buckets(build_film_dimension(*stored, awards), DIMENSION, root, "id_filme", buckets)
+    return publish_buckets(_films(*stored, awards), DIMENSION, root, "id_filme", buckets)
 
 
 def changed_wins(dimension: DataFrame, awards: DataFrame) -> DataFrame:
@@ -35,21 +49,28 @@ def refresh_model(spark: SparkSession, responses: DataFrame, awards: DataFrame,
     """Apply refreshed documents and new awards to the stored model; returns the buckets rewritten in the dimension.
 
     Only films with a refreshed document or another number of wins can change, so
-    only their buckets are read and written.  A run that stopped half-way may be
-    repeated: it gives the same model.
+    only their buckets are read and written, and only they are computed anew: the
+    other rows of a bucket are copied from file to file.  A run that stopped
+    half-way may be repeated: it gives the same model.
     """
     details = cut_lineage(refreshed_details(responses))
     credits = cut_lineage(refreshed_credits(responses))
-    changed = set(touched_buckets(changed_wins(spark.table(DIMENSION), awards), DIMENSION))
-    for new, name, upsert in ((details, DETAILS, upsert_details), (credits, CREDITS, upsert_credits)):
-        # Rows of the film that was asked for go, and the document comes in under the id it states.
-        numbers = touched_buckets(new.select(F.explode(F.array("film_id", "id"))), name)
+    # Rows of the film that was asked for go, and the document comes in under the id it states.
+    ids = [new.select(F.explode(F.array("film_id", "id")).alias("id")) for new in (details, credits)]
+    films = cut_lineage(changed_wins(spark.table(DIMENSION), awards).unionAll(ids[0]).unionAll(ids[1]).distinct())
+    changed = touched_buckets(films, DIMENSION)
+    for new, name, upsert, own in ((details, DETAILS, upsert_details, ids[0]), (credits, CREDITS, upsert_credits, ids[1])):
+        numbers = touched_buckets(own, name)
         if numbers:
-            replace_buckets(upsert(read_buckets(spark, name, numbers), new), name, root, numbers)
-        changed |= set(numbers)
+            new = size_checked(gather_for(new, name), FEW)
+            replace_buckets(upsert(read_buckets(spark, name, numbers), new), name, root, numbers, gathered=True)
     if changed:
-        films = build_film_dimension(read_buckets(spark, DETAILS, changed), read_buckets(spark, CREDITS, changed), awards)
-        replace_buckets(films, DIMENSION, root, changed)
+        films = size_checked(films.withColumnRenamed("id", "_changed"), FEW)
+        details, credits = (read_buckets(spark, name, changed).join(films, F.col("id").eqNullSafe(F.col("_changed")), "left_semi")
+                            for name in (DETAILS, CREDITS))
+        kept = read_buckets(spark, DIMENSION, changed).join(films, F.col("id_filme").eqNullSafe(F.col("_changed")), "left_anti")
+        new = gather_for(_films(details, credits, awards), DIMENSION)
+        replace_buckets(kept.unionByName(new), DIMENSION, root, changed, gathered=True)
     return sorted(changed)
 
 

@@ -35,9 +35,20 @@ def _folders(spark: SparkSession, name: str) -> dict[int, str]:
     return {r["bucket"]: r["folder"] for r in spark.read.json(_state(spark, name)["list"], "bucket int, folder string").collect()}
 
 
+def gather(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``df`` with the rows of each bucket brought together, so that few files are written."""
+    return df.withColumn(_BUCKET, bucket_of(key, buckets)).hint("rebalance", _BUCKET).drop(_BUCKET)
+
+
+def gather_for(df: DataFrame, name: str, key: str | None = None) -> DataFrame:
+    """``df`` with its rows brought together by the buckets of table ``name``."""
+    state = _state(df.sparkSession, name)
+    return gather(df, key or state["key"], int(state["number"]))
+
+
 def _publish(df: DataFrame, name: str, root: str, key: str, buckets: int, kept: dict[int, str]) -> None:
     spark, path = df.sparkSession, new_version_path(root, name)
-    df.withColumn(_BUCKET, bucket_of(key, buckets)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+    df.withColumn(_BUCKET, bucket_of(key, buckets)).write.partitionBy(_BUCKET).parquet(path)
     written = {int(f.split("=")[1]): posixpath.join(path, f) for f in list_subfolders(spark, path) if f.startswith(f"{_BUCKET}=")}
     folders = sorted((kept | written).items())
     if not folders:  # a table without rows still has a schema
@@ -59,7 +70,7 @@ def _publish(df: DataFrame, name: str, root: str, key: str, buckets: int, kept:
 
 def publish_buckets(df: DataFrame, name: str, root: str, key: str, buckets: int = 256) -> DataFrame:
     """Replace table ``name`` by ``df``, dealt into so many buckets by ``key``; returns the stored rows."""
-    _publish(df, name, root, key, buckets, {})
+    _publish(gather(df, key, buckets), name, root, key, buckets, {})
     return df.sparkSession.table(name)
 
 
@@ -76,9 +87,13 @@ def touched_buckets(keys: DataFrame, name: str) -> list[int]:
     return sorted(r[0] for r in keys.select(bucket_of(keys.columns[0], number)).distinct().collect())
 
 
-def replace_buckets(df: DataFrame, name: str, root: str, numbers: Iterable[int]) -> None:
-    """Replace all rows of some buckets by those of ``df``, which belong there; other buckets stay as they are."""
+def replace_buckets(df: DataFrame, name: str, root: str, numbers: Iterable[int], gathered: bool = False) -> None:
+    """Replace all rows of some buckets by those of ``df``, which belong there; other buckets stay as they are.
+
+    Rows read from the buckets lie together already.  With ``gathered`` all rows
+    do, and are written without being moved.
+    """
     state = _state(df.sparkSession, name)
     gone = set(numbers)
     kept = {i: folder for i, folder in _folders(df.sparkSession, name).items() if i not in gone and i >= 0}
-    _publish(df, name, root, state["key"], int(state["number"]), kept)
+    _publish(df if gathered else gather_for(df, name), name, root, state["key"], int(state["number"]), kept)

@@ -62,3 +62,16 @@ def test_a_small_refresh_leaves_other_films_alone(spark, lake, scratch):
     credits = refresh.upsert_credits(src.film_credits, refresh.refreshed_credits(responses))
     assert_rows_close(spark_rows(spark.table("filmes")), spark_rows(upkeep.build_film_dimension(details, credits, awards)))
     assert upkeep.refresh_model(spark, responses.limit(0), awards, root) == []
+
+
+def test_only_changed_films_are_computed_anew(spark, lake, scratch, monkeypatch):
+    src, root = Lake(spark, lake), os.path.join(scratch, "changed_films")
+    upkeep.start_model(src.film_details, src.film_credits, src.award_nominations, root, buckets=1)
+    film = src.fetch_responses.where("endpoint = 'details' AND status = 200").select(F.min("film_id")).first()[0]
+    built, build = [], upkeep.build_film_dimension
+    monkeypatch.setattr(upkeep, "build_film_dimension", lambda details, *rest: built.append(
+        {r["id"] for r in details.select("id").collect()}) or build(details, *rest))
+    stored = spark.table("filmes").count()
+    assert upkeep.refresh_model(spark, src.fetch_responses.where(F.col("film_id") == film), src.award_nominations, root) == [0]
+    assert len(built) == 1 and film in built[0] and len(built[0]) <= 2
+    assert abs(spark.table("filmes").count() - stored) <= 2
